@@ -38,7 +38,7 @@ def strip_0x(c: Column | str) -> Column:
 
 def hex_to_long(c: Column | str) -> Column:
     """A hex quantity as a long; null when empty, malformed or wider than 63 bits."""
-    d = F.ltrim(hex_digits(c), "0")
+    d = F.ltrim(hex_digits(c), F.lit("0"))
     ok = _col(c).isNotNull() & d.rlike("^[0-9a-f]{0,16}$")
     as_long = F.when(F.length(d) == 0, F.lit(0).cast("long")).otherwise(
         F.conv(d, 16, 10).try_cast("long")
@@ -54,10 +54,10 @@ def hex_to_double(c: Column | str) -> Column:
     rounds exactly as rounding the whole number would. Scaling by a power of two is
     exact.
     """
-    d = F.ltrim(hex_digits(c), "0")
+    d = F.ltrim(hex_digits(c), F.lit("0"))
     n = F.length(d)
     head = F.conv(F.substring(d, 1, 15), 16, 10).cast("long")
-    sticky = (F.length(F.rtrim(F.substring(d, 16, 1 << 30), "0")) > 0).cast("long")
+    sticky = (F.length(F.rtrim(F.substring(d, 16, 1 << 30), F.lit("0"))) > 0).cast("long")
     wide = (head.bitwiseOR(sticky)).cast("double") * F.pow(F.lit(2.0), (n - 15) * 4)
     value = F.when(n == 0, F.lit(0.0)).when(n <= 15, head.cast("double")).otherwise(wide)
     return F.when(_col(c).isNotNull() & d.rlike("^[0-9a-f]*$"), value)
