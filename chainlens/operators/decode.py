@@ -30,16 +30,34 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainlens.functions import abi
-from chainlens.functions.columns import PARAMS_DDL
 from chainlens.functions.keccak import keccak256
 from chainlens.functions.standard import standard_entries
 from chainlens.operators.contracts import latest_contracts
 
 _ENTRY_DDL = "array<struct<type:string,name:string,anonymous:boolean,inputs:string>>"
-_HASHED = "struct<signature:string,selector:string>"
-_DECODED = f"struct<name:string,params:{PARAMS_DDL},outcome:string>"
+# Result types of the Arrow UDFs, as type objects so that Python workers can
+# rebuild the functions without a session.
+_HASHED = T.StructType(
+    [T.StructField("signature", T.StringType()), T.StructField("selector", T.StringType())]
+)
+PARAM_TYPE = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("seq", T.IntegerType()),
+        T.StructField("value_string", T.StringType()),
+        T.StructField("value_double", T.DoubleType()),
+    ]
+)
+_DECODED = T.StructType(
+    [
+        T.StructField("name", T.StringType()),
+        T.StructField("params", T.ArrayType(PARAM_TYPE)),
+        T.StructField("outcome", T.StringType()),
+    ]
+)
 CATALOG_COLUMNS = ["address", "kind", "selector", "name", "signature", "inputs", "anonymous"]
 
 

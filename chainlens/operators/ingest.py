@@ -21,7 +21,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +28,7 @@ from chainlens.functions.columns import hex_to_long, month_start
 from chainlens.operators import contracts as C
 from chainlens.operators import decode as D
 from chainlens.operators.contracts import NEVER
+from chainlens.session import checkpoint_root
 from chainlens.sources import raw as S
 
 TX_COLUMNS = [
@@ -96,11 +96,14 @@ def ingest_block_range(
     logs = S.read_logs(raw.logs, raw_blocks)
     current = C.latest_contracts(contract_versions)
 
+    # The decoded batch is read several times below; a reliable checkpoint in the
+    # shared folder both cuts the plan and survives the loss of an executor.
+    checkpoint_root(raw_blocks.sparkSession)
     catalog = D.signature_catalog(current, latest=False)
-    first_txs = D.decode_transactions(txs, catalog).persist(StorageLevel.MEMORY_AND_DISK)
-    first_logs = D.decode_logs(logs, catalog).persist(StorageLevel.MEMORY_AND_DISK)
+    first_txs = D.decode_transactions(txs, catalog).checkpoint()
+    first_logs = D.decode_logs(logs, catalog).checkpoint()
 
-    fresh = new_contracts(first_txs, first_logs, current, raw)
+    fresh = new_contracts(first_txs, first_logs, current, raw).checkpoint()
     fresh_catalog = D.signature_catalog(fresh, latest=False)
     fresh_keys = fresh.select("address")
     again_txs = D.decode_transactions(

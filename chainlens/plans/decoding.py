@@ -11,7 +11,7 @@ from chainlens.operators import coverage as G
 from chainlens.operators import decode as D
 from chainlens.operators import ingest as I
 from chainlens.plans._common import Tables
-from chainlens.session import work_folder
+from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import raw as S
 from chainlens.sources import sinks
 
@@ -106,11 +106,11 @@ def backfill_selection(chain_blocks: DataFrame, raw_blocks: DataFrame, older: in
 def backfill_blocks(spark: SparkSession, root: str) -> DataFrame:
     """Ingest only blocks missing from the stored chain, commit them as one batch, advance progress."""
     t = Tables(spark, root)
-    picked = backfill_selection(t.chain_blocks, t.raw_blocks, BACKFILL_OLDER)
-    hashes = picked.select(F.concat(F.lit("0x"), "hash").alias("hash"))
-    raw_picked = t.raw_blocks.join(
-        hashes.select(F.col("hash").alias("__h")), F.lower(t.raw_blocks["hash"]) == F.col("__h"), "left_semi"
-    )
+    checkpoint_root(spark)
+    raw_blocks, chain_blocks = t.raw_blocks, t.chain_blocks
+    picked = backfill_selection(chain_blocks, raw_blocks, BACKFILL_OLDER).checkpoint()
+    numbers = picked.select(F.col("number").alias("__n"))
+    raw_picked = raw_blocks.join(numbers, hex_to_long(raw_blocks["number"]) == F.col("__n"), "left_semi")
     batch = raw_batch(t)
     batch.blocks = raw_picked
     tables = I.ingest_block_range(batch, t.contract_versions)
@@ -121,7 +121,7 @@ def backfill_blocks(spark: SparkSession, root: str) -> DataFrame:
         spark, {k: v for k, v in tables.items() if k != "contracts"}, root_out, batch_id
     )
     stored = sinks.read_committed(spark, root_out, "blocks")
-    all_blocks = t.chain_blocks.select(*I.BLOCK_COLUMNS)
+    all_blocks = chain_blocks.select(*I.BLOCK_COLUMNS)
     if stored is not None:
         all_blocks = all_blocks.unionByName(stored.select(*I.BLOCK_COLUMNS))
     sinks.replace_table(G.advance_progress(t.saved_progress, all_blocks), f"{root_out}/progress")
