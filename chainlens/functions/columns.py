@@ -125,6 +125,11 @@ def as_date(value: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(str(value)[:10])
 
 
+def month_floor(value: dt.date | str) -> dt.date:
+    """First day of the month of a date, datetime or ISO text."""
+    return as_date(value).replace(day=1)
+
+
 def as_timestamp(value: dt.datetime | dt.date | str) -> Column:
     """A UTC timestamp literal."""
     if isinstance(value, dt.datetime):

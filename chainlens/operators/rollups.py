@@ -18,7 +18,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import month_start, param_addr, param_num, utc_date
+from chainlens.functions.columns import month_floor, month_start, param_addr, param_num, utc_date
 
 
 @dataclass(frozen=True)
@@ -243,3 +243,29 @@ def rollup_slice(name: str | RollupSpec, rollup: DataFrame, period) -> DataFrame
     spec = spec_of(name)
     rows = rollup.where(F.col(spec.period) == F.lit(period))
     return rows.groupBy(*[k for k, _ in spec.keys]).agg(*_agg_exprs(spec, False))
+
+
+def rollup_month(name: str | RollupSpec) -> Column:
+    """The storage partition of a rollup row: the first day of its period's month."""
+    spec = spec_of(name)
+    return F.trunc(F.col(spec.period), "month")
+
+
+def months_of(facts: DataFrame, start, end) -> DataFrame:
+    """Fact rows of the months from ``start``'s up to, not including, ``end``'s.
+
+    The filter is on the ``block_month`` partition column, so a partitioned fact
+    table is pruned to those months before any file is opened.
+    """
+    lo, hi = month_floor(start), month_floor(end)
+    return facts.where((F.col("block_month") >= F.lit(lo)) & (F.col("block_month") < F.lit(hi)))
+
+
+def backfill_rollup(name: str | RollupSpec, facts: DataFrame, start, end) -> DataFrame:
+    """The rollup rows of the whole months from ``start``'s up to, not including, ``end``'s.
+
+    Written with ``sinks.overwrite_rollup_months`` they replace exactly those months,
+    so running a backfill twice leaves the same rows.
+    """
+    spec = spec_of(name)
+    return build_rollup(spec, months_of(facts, start, end))

@@ -11,6 +11,8 @@ from chainlens.operators import coverage as G
 from chainlens.operators import decode as D
 from chainlens.operators import ingest as I
 from chainlens.plans._common import Tables
+from chainlens.plans.coverage import BLOCK_GAPS_SQL
+from chainlens.plans.raw import hex_number_sql, hex_text_sql
 from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import raw as S
 from chainlens.sources import sinks
@@ -126,3 +128,13 @@ def backfill_blocks(spark: SparkSession, root: str) -> DataFrame:
         all_blocks = all_blocks.unionByName(stored.select(*I.BLOCK_COLUMNS))
     sinks.replace_table(G.advance_progress(t.saved_progress, all_blocks), f"{root_out}/progress")
     return picked
+
+
+# Raw block numbers inside interior gaps of the stored chain (no older blocks).
+BACKFILL_BLOCKS_SQL = f"""
+WITH gaps AS ({BLOCK_GAPS_SQL}),
+raw AS (SELECT {hex_number_sql('number')}::BIGINT AS number, min({hex_text_sql('hash')}) AS hash
+        FROM raw_blocks GROUP BY 1)
+SELECT number, hash FROM raw
+WHERE EXISTS (SELECT 1 FROM gaps WHERE raw.number BETWEEN gaps.low AND gaps.high)
+"""

@@ -82,6 +82,16 @@ def _hexnum(c: str) -> str:
     return f"CAST(('0x' || coalesce(nullif(ltrim({_H.format(c=c)}, '0'), ''), '0')) AS UBIGINT)"
 
 
+def hex_number_sql(c: str) -> str:
+    """SQL for a ``0x`` hex quantity column as an unsigned number."""
+    return _hexnum(c)
+
+
+def hex_text_sql(c: str) -> str:
+    """SQL for ``0x`` hex text without its prefix, lower-cased."""
+    return _H.format(c=c)
+
+
 _TXS = f"""(SELECT DISTINCT ON (hash) * FROM (
   SELECT {_H.format(c='t.hash')} AS hash, {_hexnum('t.block_number')}::BIGINT AS block_number,
          {_H.format(c='t.from_address')} AS from_address,

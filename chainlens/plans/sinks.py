@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chainlens.operators import ingest as I
 from chainlens.operators import views as V
 from chainlens.plans._common import Tables
+from chainlens.plans.raw import LIVE_LOGS_SQL, READ_BLOCKS_SQL, SUCCESSFUL_TRANSACTIONS_SQL
 from chainlens.session import work_folder
 from chainlens.sources import raw as S
 from chainlens.sources import sinks
@@ -64,3 +65,14 @@ def load_staging_csv(spark: SparkSession, root: str) -> DataFrame:
     wide = V.wide_transactions(Tables(spark, root).chain_txs)
     path = sinks.export_staging_csv(wide, work_folder(spark, "staging"))
     return sinks.load_staging_csv(spark, path, wide.schema)
+
+
+# The stored transactions read back: every row of the input, unchanged.
+WRITE_CHAIN_TABLES_SQL = f"SELECT {', '.join(STORED_TX_COLUMNS)} FROM chain_txs"
+
+# Rows a single committed load of the raw batch makes visible, per table.
+COMMIT_BLOCK_BATCH_SQL = f"""
+SELECT 'blocks' AS table_name, count(*)::BIGINT AS row_count FROM ({READ_BLOCKS_SQL})
+UNION ALL SELECT 'transactions', count(*)::BIGINT FROM ({SUCCESSFUL_TRANSACTIONS_SQL})
+UNION ALL SELECT 'logs', count(*)::BIGINT FROM ({LIVE_LOGS_SQL})
+"""

@@ -14,6 +14,9 @@ Three write patterns, all safe when a task or an executor is lost and retried:
   it; readers take the newest marked version. Nothing is deleted, and a failed
   replacement leaves the previous version current.
 
+``write_rollup_months`` stores a rollup partitioned by month; a backfill
+overwrites only the months it rebuilt (dynamic partition overwrite).
+
 ``export_staging_csv`` and ``load_staging_csv`` move a wide table through
 headerless CSV for bulk loaders: quotes are doubled, bytes are written as hex and
 null has its own marker, so the round trip is lossless.
@@ -26,7 +29,7 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -245,3 +248,32 @@ def load_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
         else:
             cols.append(c)
     return raw.select(*cols)
+
+
+# ---------------------------------------------------------------- rollup tables
+
+ROLLUP_MONTH = "rollup_month"
+
+
+def write_rollup_months(rollup: DataFrame, path: str, month: Column, replace: bool) -> None:
+    """Store rollup rows partitioned by month.
+
+    With ``replace`` the write overwrites only the month partitions present in
+    ``rollup`` (dynamic partition overwrite) and leaves every other month as it
+    was; a rerun with the same rows therefore changes nothing. Otherwise the rows
+    are appended.
+    """
+    rows = rollup.withColumn(ROLLUP_MONTH, month)
+    writer = rows.repartition(ROLLUP_MONTH).write.partitionBy(ROLLUP_MONTH)
+    if replace:
+        writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+    else:
+        writer = writer.mode("append")
+    writer.parquet(path)
+
+
+def read_rollup_months(spark: SparkSession, path: str) -> DataFrame:
+    """A rollup stored with ``write_rollup_months``; ``rollup_month`` comes back as a date."""
+    return spark.read.option("basePath", path).parquet(path).withColumn(
+        ROLLUP_MONTH, F.col(ROLLUP_MONTH).cast("date")
+    )
