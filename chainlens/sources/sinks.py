@@ -159,28 +159,42 @@ def commit_block_batch(
 # ---------------------------------------------------------------- replaced tables
 
 
-def replace_table(df: DataFrame, path: str) -> str:
+def replace_table(df: DataFrame, path: str, through: int | None = None) -> str:
     """Write ``df`` as the new current version of the table at ``path``.
 
     The version folder is written first and the marker naming it last, so readers
     never see a partial version. ``df`` may read the current version: the new one
-    goes to its own folder.
+    goes to its own folder. ``through`` is kept in the marker for tables that fold
+    numbered batches (the last batch folded in).
     """
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(os.path.join(path, version))
-    marker = spark.createDataFrame([(version,)], "version string")
+    marker = spark.createDataFrame([(version, through)], "version string, through long")
     marker.coalesce(1).write.mode("append").json(os.path.join(path, VERSIONS))
     return version
 
 
+def current_version(spark: SparkSession, path: str) -> tuple[str, int | None] | None:
+    """(version, through) of the newest marked version at ``path``, or None when there is none."""
+    try:
+        markers = spark.read.schema("version string, through long").json(os.path.join(path, VERSIONS))
+        row = markers.agg(F.max_by(F.struct("version", "through"), "version").alias("m")).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    if row is None or row["m"] is None:
+        return None
+    return row["m"]["version"], row["m"]["through"]
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The newest marked version of a table written with ``replace_table``."""
-    versions = spark.read.schema("version string").json(os.path.join(path, VERSIONS))
-    newest = versions.agg(F.max("version")).first()[0]
-    if newest is None:
+    current = current_version(spark, path)
+    if current is None:
         raise FileNotFoundError(f"no committed version under {path}")
-    return spark.read.parquet(os.path.join(path, newest))
+    return spark.read.parquet(os.path.join(path, current[0]))
 
 
 # ---------------------------------------------------------------- staging CSV
