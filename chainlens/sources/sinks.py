@@ -247,7 +247,9 @@ def load_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
             for f in schema.fields
         ]
     )
-    raw = spark.read.options(**_csv_options()).option("mode", "PERMISSIVE").schema(as_text).csv(path)
+    # An empty text is written as "" and must read back as the empty string.
+    options = {**_csv_options(), "emptyValue": ""}
+    raw = spark.read.options(**options).option("mode", "PERMISSIVE").schema(as_text).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f.name)

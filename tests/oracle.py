@@ -40,12 +40,12 @@ def _norm(v):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return ("t", v)
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
     return ("v", v)
 
 
@@ -98,3 +98,13 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> int:
     for g, w in zip(got, want):
         assert _close(g, w), f"{g} != {w}"
     return len(got)
+
+
+def assert_frames_same(got_df, want_df) -> int:
+    """Two DataFrames hold the same rows (as multisets), doubles compared closely."""
+    got = sorted(rows_of(got_df), key=_key)
+    want = sorted(rows_of(want_df.select(*got_df.columns)), key=_key)
+    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"{g} != {w}"
+    return len(got)
