@@ -129,20 +129,24 @@ def register_contracts(abi_responses: DataFrame, new: DataFrame | None = None) -
 # ---------------------------------------------------------------- token metadata
 
 
-def _abi_string(hex_text: Column) -> Column:
-    """Decode an ABI-encoded ``string`` return value; null when it does not decode."""
-    h = hex_digits(hex_text)
+def _abi_string_stages(df: DataFrame, hex_col: str, out: str) -> DataFrame:
+    """Adds ``out``: the ABI-encoded ``string`` in ``hex_col`` (hex digits), null when it does not decode.
+
+    Each step is its own projection over plain columns, so no hex parsing is
+    repeated inside another and every step stays in generated code.
+    """
     limit = F.lit(1 << 24)
-    off = hex_to_long(F.substring(h, 1, 64))
-    off = F.when((off < limit) & (off % 32 == 0), off)
-    start = off * 2 + 1
-    n = hex_to_long(F.substring(h, start, 64))
-    n = F.when(n < limit, n)
-    body_start = start + 64
+    h = F.col(hex_col)
+    staged = df.withColumn("__off", hex_to_long(F.substring(h, 1, 64)))
+    staged = staged.withColumn(
+        "__start", F.when((F.col("__off") < limit) & (F.col("__off") % 32 == 0), F.col("__off") * 2 + 1)
+    )
+    staged = staged.withColumn("__n", hex_to_long(F.substring(h, F.col("__start"), 64)))
+    body_start = F.col("__start") + 64
+    n = F.when(F.col("__n") < limit, F.col("__n"))
     fits = (body_start - 1 + n * 2) <= F.length(h)
-    data = F.substring(h, body_start, n * 2)
-    text = F.try_validate_utf8(F.unhex(data).cast("string"))
-    return F.when(h.rlike("^[0-9a-f]*$") & fits, text)
+    text = F.try_validate_utf8(F.unhex(F.substring(h, body_start, n * 2)).cast("string"))
+    return staged.withColumn(out, F.when(h.rlike("^[0-9a-f]*$") & fits, text)).drop("__off", "__start", "__n")
 
 
 def enrich_token_metadata(call_results: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
@@ -151,15 +155,17 @@ def enrich_token_metadata(call_results: DataFrame, contracts: DataFrame | None =
     Each failed call (null result, undecodable result or no row) blanks only its own
     field, to ``''`` or 0. With ``contracts``, the fields are filled into those rows.
     """
-    result = F.col("result")
     fn = F.col("function")
-    word = hex_digits(result)
-    rows = call_results.select(
-        hex_digits("address").alias("address"),
-        F.when(fn == "name", _abi_string(result)).alias("name"),
-        F.when(fn == "symbol", _abi_string(result)).alias("symbol"),
-        F.when(fn == "decimals", hex_to_long(word).try_cast("int")).alias("decimals"),
-        F.when(fn == "totalSupply", hex_to_double(word)).alias("total_supply"),
+    typed = call_results.select(
+        hex_digits("address").alias("address"), "function", hex_digits("result").alias("h")
+    )
+    typed = _abi_string_stages(typed, "h", "text")
+    rows = typed.select(
+        "address",
+        F.when(fn == "name", F.col("text")).alias("name"),
+        F.when(fn == "symbol", F.col("text")).alias("symbol"),
+        F.when(fn == "decimals", hex_to_long("h").try_cast("int")).alias("decimals"),
+        F.when(fn == "totalSupply", hex_to_double("h")).alias("total_supply"),
     )
     meta = rows.groupBy("address").agg(
         F.coalesce(F.max("name"), F.lit("")).alias("name"),

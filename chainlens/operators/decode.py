@@ -36,6 +36,7 @@ from chainlens.functions import abi
 from chainlens.functions.keccak import keccak256
 from chainlens.functions.standard import standard_entries
 from chainlens.operators.contracts import latest_contracts
+from chainlens.session import ship_package
 
 _ENTRY_DDL = "array<struct<type:string,name:string,anonymous:boolean,inputs:string>>"
 # Result types of the Arrow UDFs, as type objects so that Python workers can
@@ -107,6 +108,7 @@ def signature_catalog(contracts: DataFrame, latest: bool = True, standard: bool
     give one row; blank or unparsable ABIs give none. Standard signatures come under
     address ``''``.
     """
+    ship_package(contracts.sparkSession)
     current = latest_contracts(contracts) if latest else contracts
     entries = abi_entries(current)
     distinct = entries.select("kind", "name", "inputs").distinct()
@@ -195,6 +197,7 @@ def decode_transactions(txs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     ``txs`` is the output of ``read_transactions`` (with ``input`` and ``selector``).
     """
+    ship_package(txs.sparkSession)
     std, own = _split(catalog, "function")
     joined = txs.join(F.broadcast(std), "selector", "left").join(
         own.withColumnRenamed("address", "to_address"), ["to_address", "selector"], "left"
@@ -266,6 +269,7 @@ def _decode_logs(
 
 def decode_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Adds ``event``, ``params``, ``outcome`` and ``needs_abi`` to logs from ``read_logs``."""
+    ship_package(logs.sparkSession)
     std, own = _split(catalog, "event")
     joined = logs.join(F.broadcast(std.withColumnRenamed("selector", "topic0")), "topic0", "left").join(
         own.withColumnRenamed("selector", "topic0"), ["address", "topic0"], "left"

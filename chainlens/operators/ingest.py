@@ -99,7 +99,12 @@ def ingest_block_range(
     # The decoded batch is read several times below; a reliable checkpoint in the
     # shared folder both cuts the plan and survives the loss of an executor.
     checkpoint_root(raw_blocks.sparkSession)
-    catalog = D.signature_catalog(current, latest=False)
+    # Only the ABIs of contracts this batch calls or hears from are exploded and
+    # hashed, so the cost follows the batch, not the size of the dimension.
+    touched_addresses = (
+        txs.select(F.col("to_address").alias("address")).unionByName(logs.select("address")).distinct()
+    )
+    catalog = D.signature_catalog(current.join(touched_addresses, "address", "left_semi"), latest=False)
     first_txs = D.decode_transactions(txs, catalog).checkpoint()
     first_logs = D.decode_logs(logs, catalog).checkpoint()
 

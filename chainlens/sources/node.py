@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from chainlens.functions.columns import hex_digits, hex_to_long
+from chainlens.session import ship_package
 
 _TX = T.StructType(
     [
@@ -134,6 +135,7 @@ class NodeTransport:
         return head
 
     def _call(self, numbers: DataFrame, schema: T.StructType, method: str) -> DataFrame:
+        ship_package(numbers.sparkSession)
         factory = self.client_factory
         arrow_schema = to_arrow_schema(schema)
 

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
+from chainlens.session import ship_package
+
 # Confirmation lag in blocks, used when a delay of 0 or less is given.
 DEFAULT_DELAY = 12
 # Confirmed blocks a first run without a start block goes back.
@@ -90,6 +92,7 @@ def stream_confirmed_blocks(
     ``start`` begins at the last 200 confirmed blocks; ``start=0`` emits every
     confirmed block the transport holds.
     """
+    ship_package(spark)
     source = confirmed_block_source(transport.head_function(), transport.lowest(), delay, start, batch)
     spark.dataSource.register(source)
     return spark.readStream.format(source.name()).load()

@@ -15,6 +15,7 @@ from chainlens.plans import rollups as PR
 from chainlens.plans import sinks as PS
 from chainlens.plans import streaming as PT
 from chainlens.plans._common import Tables
+from chainlens.sources import raw as S
 from chainlens.sources import sinks
 from chainlens.streaming import blocks as SB
 from chainlens.streaming import rollups as SR
@@ -169,3 +170,75 @@ def test_confirmed_block_stream_resumes_without_repeats(spark):
         f.write("1030")
     run()
     assert sorted(seen) == list(range(789, 1019))
+
+
+def test_ingest_decodes_contracts_first_seen_in_the_batch(spark, sf001, odd):
+    from chainlens.operators import contracts as C
+    from chainlens.operators import ingest as I
+
+    for root in (sf001, odd):
+        t = Tables(spark, root)
+        tables = I.ingest_block_range(PD.raw_batch(t), t.contract_versions)
+        got = {r["table_name"]: r["row_count"] for r in I.batch_counts(
+            {k: tables[k] for k in ("blocks", "transactions", "logs")}).collect()}
+        want = {r[0]: r[1] for r in duck(root).sql(PS.COMMIT_BLOCK_BATCH_SQL).fetchall()}
+        assert got == want
+        known = C.latest_contracts(t.contract_versions).select("address")
+        fresh = tables["contracts"].join(known, "address", "left_anti").where(F.col("abi") != "")
+        if fresh.count():
+            calls = tables["transactions"].join(
+                fresh.select(F.col("address").alias("to_address")), "to_address", "left_semi"
+            )
+            named = calls.where(~F.col("method").isin("", "UNKNOWN")).count()
+            assert calls.count() == 0 or named > 0
+
+
+def test_node_transport_fetches_each_range_once(spark):
+    from chainlens.sources import node as N
+
+    def factory():
+        # A made-up node serving blocks 100..139, one transaction and one log each.
+        class Client:
+            def head(self):
+                return 139
+
+            def blocks(self, numbers):
+                return [
+                    {
+                        "hash": f"0x{n:064x}", "number": hex(n), "parent_hash": f"0x{n - 1:064x}",
+                        "miner": "0x" + "aa" * 20, "difficulty": "0x1", "gas_limit": "0x10", "gas_used": "0x8",
+                        "timestamp": hex(1_638_000_000 + n),
+                        "transactions": [{
+                            "hash": f"0x{n + 10_000:064x}", "block_number": hex(n), "transaction_index": "0x0",
+                            "from_address": "0x" + "bb" * 20, "to_address": "0x" + "cc" * 20, "input": "0x",
+                            "gas_price": "0x1", "gas": "0x5208", "value": "0x0", "nonce": "0x0",
+                        }],
+                    }
+                    for n in numbers if 100 <= n <= 139
+                ]
+
+            def receipts(self, numbers):
+                return [
+                    {"transaction_hash": f"0x{n + 10_000:064x}", "block_hash": f"0x{n:064x}", "status": "0x1",
+                     "gas_used": "0x5208"}
+                    for n in numbers if 100 <= n <= 139
+                ]
+
+            def logs(self, low, high):
+                return [
+                    {"block_hash": f"0x{n:064x}", "block_number": hex(n), "log_index": "0x0",
+                     "transaction_index": "0x0", "transaction_hash": f"0x{n + 10_000:064x}",
+                     "address": "0x" + "cc" * 20, "removed": False, "topics": [], "data": "0x"}
+                    for n in range(max(low, 100), min(high, 139) + 1)
+                ]
+
+        return Client()
+
+    transport = N.NodeTransport(factory, lowest=100)
+    got = N.fetch_block_range(spark, 95, 139, transport, batch=7)
+    blocks = S.read_blocks(got.blocks)
+    assert sorted(r["number"] for r in blocks.collect()) == list(range(100, 140))
+    assert got.receipts.count() == 40
+    assert got.logs.count() == 40
+    assert N.fetch_block_range(spark, 0, 139, transport).blocks.count() == 0
+    assert transport.head_function()() == 139
