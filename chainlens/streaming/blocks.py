@@ -14,6 +14,9 @@ so the source itself stays a tiny, restartable cursor.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
@@ -93,6 +96,9 @@ def stream_confirmed_blocks(
     confirmed block the transport holds.
     """
     ship_package(spark)
+    # The process that plans the source's batches does not see the package's
+    # shipped files, so the source classes travel by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     source = confirmed_block_source(transport.head_function(), transport.lowest(), delay, start, batch)
     spark.dataSource.register(source)
     return spark.readStream.format(source.name()).load()
