@@ -28,11 +28,12 @@ and arguments (event).
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainlens.functions import abi
+from chainlens.functions.columns import hex_to_double
 from chainlens.functions.keccak import keccak256
 from chainlens.functions.standard import standard_entries
 from chainlens.operators.contracts import latest_contracts
@@ -41,8 +42,23 @@ from chainlens.session import ship_package
 _ENTRY_DDL = "array<struct<type:string,name:string,anonymous:boolean,inputs:string>>"
 # Result types of the Arrow UDFs, as type objects so that Python workers can
 # rebuild the functions without a session.
+WORD_LAYOUT = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("name", T.StringType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("size", T.IntegerType()),
+            T.StructField("indexed", T.BooleanType()),
+            T.StructField("pos", T.IntegerType()),
+        ]
+    )
+)
 _HASHED = T.StructType(
-    [T.StructField("signature", T.StringType()), T.StructField("selector", T.StringType())]
+    [
+        T.StructField("signature", T.StringType()),
+        T.StructField("selector", T.StringType()),
+        T.StructField("layout", WORD_LAYOUT),
+    ]
 )
 PARAM_TYPE = T.StructType(
     [
@@ -59,31 +75,34 @@ _DECODED = T.StructType(
         T.StructField("outcome", T.StringType()),
     ]
 )
-CATALOG_COLUMNS = ["address", "kind", "selector", "name", "signature", "inputs", "anonymous"]
+CATALOG_COLUMNS = ["address", "kind", "selector", "name", "signature", "inputs", "anonymous", "layout"]
 
 
 def _hash_entry(kind: str, name: str, inputs: str):
     try:
         sig = abi.signature(name, inputs)
     except (abi.DecodeError, ValueError, TypeError, AttributeError):
-        return None, None
+        return None, None, None
     digest = keccak256(sig).hex()
-    return sig, digest[:8] if kind == "function" else digest
+    return sig, digest[:8] if kind == "function" else digest, abi.word_layout(kind, inputs)
 
 
 @F.pandas_udf(_HASHED)
 def _hash_entries(kind: pd.Series, name: pd.Series, inputs: pd.Series) -> pd.DataFrame:
     rows = [_hash_entry(k, n, i) for k, n, i in zip(kind, name, inputs)]
-    return pd.DataFrame(rows, columns=["signature", "selector"])
+    return pd.DataFrame(rows, columns=["signature", "selector", "layout"])
 
 
 def standard_catalog(spark: SparkSession) -> DataFrame:
     """The 31 standard methods and 11 standard events, under address ``''``."""
     rows = []
     for e in standard_entries():
-        sig, sel = _hash_entry(e["type"], e["name"], e["inputs"])
-        rows.append(("", e["type"], sel, e["name"], sig, e["inputs"], False))
-    schema = "address string, kind string, selector string, name string, signature string, inputs string, anonymous boolean"
+        sig, sel, layout = _hash_entry(e["type"], e["name"], e["inputs"])
+        rows.append(("", e["type"], sel, e["name"], sig, e["inputs"], False, layout))
+    schema = T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("address", "kind", "selector", "name", "signature", "inputs")]
+        + [T.StructField("anonymous", T.BooleanType()), T.StructField("layout", WORD_LAYOUT)]
+    )
     return spark.createDataFrame(rows, schema)
 
 
@@ -125,6 +144,7 @@ def signature_catalog(contracts: DataFrame, latest: bool = True, standard: bool
             F.col("h.signature").alias("signature"),
             "inputs",
             "anonymous",
+            F.col("h.layout").alias("layout"),
         )
         .dropDuplicates(["address", "kind", "selector"])
     )
@@ -136,14 +156,78 @@ def signature_catalog(contracts: DataFrame, latest: bool = True, standard: bool
 def _split(catalog: DataFrame, kind: str):
     mine = catalog.where(F.col("kind") == kind)
     std = mine.where(F.col("address") == "").select(
-        "selector", F.col("name").alias("std_name"), F.col("inputs").alias("std_inputs")
+        "selector",
+        F.col("name").alias("std_name"),
+        F.col("inputs").alias("std_inputs"),
+        F.col("layout").alias("std_layout"),
     )
     own = mine.where((F.col("address") != "") & ~F.col("anonymous")).select(
-        "address", "selector", F.col("name").alias("own_name"), F.col("inputs").alias("own_inputs")
+        "address",
+        "selector",
+        F.col("name").alias("own_name"),
+        F.col("inputs").alias("own_inputs"),
+        F.col("layout").alias("own_layout"),
     )
     return std, own
 
 
+# ---------------------------------------------------------------- one-word arguments in the JVM
+
+_HEX = "^[0-9a-f]*$"
+
+
+def _no_params() -> Column:
+    return F.array().cast(T.ArrayType(PARAM_TYPE))
+
+
+def _leading_zeros(word: Column, n: Column) -> Column:
+    return F.substring(word, F.lit(1), n) == F.substring(F.lit("0" * 64), F.lit(1), n)
+
+
+def _word_ok(word: Column, el: Column) -> Column:
+    """Whether a 64-digit word is a valid encoding of a one-word argument of ``el``'s kind."""
+    kind, size = el["kind"], el["size"]
+    uint_ok = (size >= 256) | _leading_zeros(word, F.lit(64) - (size / 4).cast("int"))
+    bool_ok = _leading_zeros(word, F.lit(63)) & F.substring(word, 64, 1).isin("0", "1")
+    ok = (
+        F.when(kind == "uint", uint_ok)
+        .when(kind == "bool", bool_ok)
+        .when(kind == "address", _leading_zeros(word, F.lit(24)))
+        .otherwise(F.lit(True))
+    )
+    return (F.length(word) == 64) & ok
+
+
+def _param(word: Column, el: Column, seq: Column) -> Column:
+    """The stored argument of one word, erased to (value_string, value_double)."""
+    kind = el["kind"]
+    text = (
+        F.when(kind == "address", F.concat(F.lit("0x"), F.substring(word, 25, 40)))
+        .when(kind == "fixed_bytes", F.concat(F.lit("0x"), F.substring(word, F.lit(1), el["size"] * 2)))
+        .otherwise(F.lit(""))
+    )
+    number = (
+        F.when(kind == "uint", hex_to_double(word))
+        .when(kind == "bool", F.substring(word, 64, 1).cast("double"))
+        .otherwise(F.lit(0.0))
+    )
+    return F.struct(
+        el["name"].alias("name"), seq.alias("seq"), text.alias("value_string"), number.alias("value_double")
+    )
+
+
+def _payload_word(payload: Column, el: Column) -> Column:
+    return F.substring(payload, el["pos"] * 64 + 1, F.lit(64))
+
+
+def _log_word(topics: Column, data: Column, el: Column) -> Column:
+    return F.when(el["indexed"], F.element_at(topics, el["pos"] + 2)).otherwise(_payload_word(data, el))
+
+
+def _hex_ok(c: Column) -> Column:
+    return c.rlike(_HEX) & (F.length(c) % 2 == 0)
+
+
 # ---------------------------------------------------------------- calls
 
 
@@ -175,6 +259,7 @@ def _none(v):
 
 @F.pandas_udf(_DECODED)
 def _decode_calls(
+    todo: pd.Series,
     input_len: pd.Series,
     no_recipient: pd.Series,
     payload: pd.Series,
@@ -185,17 +270,22 @@ def _decode_calls(
 ) -> pd.DataFrame:
     rows = [
         decode_call_row(_none(a), bool(b), _none(c), _none(d), _none(e), _none(f), _none(g))
-        for a, b, c, d, e, f, g in zip(
-            input_len, no_recipient, payload, std_name, std_inputs, own_name, own_inputs
+        if t
+        else (None, None, None)
+        for t, a, b, c, d, e, f, g in zip(
+            todo, input_len, no_recipient, payload, std_name, std_inputs, own_name, own_inputs
         )
     ]
     return pd.DataFrame(rows, columns=["name", "params", "outcome"])
 
 
-def decode_transactions(txs: DataFrame, catalog: DataFrame) -> DataFrame:
+def decode_transactions(txs: DataFrame, catalog: DataFrame, jvm_words: bool = True) -> DataFrame:
     """Adds ``method``, ``params``, ``outcome`` (event, error or null) and ``needs_abi``.
 
     ``txs`` is the output of ``read_transactions`` (with ``input`` and ``selector``).
+    Calls whose entry has only one-word arguments are decoded with column
+    expressions; the Arrow UDF decodes the rest. ``jvm_words=False`` sends every
+    call with a payload to the UDF (the reference form the tests compare with).
     """
     ship_package(txs.sparkSession)
     std, own = _split(catalog, "function")
@@ -203,19 +293,47 @@ def decode_transactions(txs: DataFrame, catalog: DataFrame) -> DataFrame:
         own.withColumnRenamed("address", "to_address"), ["to_address", "selector"], "left"
     )
     no_recipient = F.col("to_address") == ""
-    has_entry = F.col("std_name").isNotNull() | F.col("own_name").isNotNull()
-    payload = F.when(has_entry & (F.col("input_len") > 4), F.substring("input", 9, 1 << 30))
-    decoded = _decode_calls(
-        F.col("input_len"), no_recipient, payload, "std_name", "std_inputs", "own_name", "own_inputs"
+    is_std = F.col("std_name").isNotNull()
+    has_entry = is_std | F.col("own_name").isNotNull()
+    name = F.coalesce(F.col("std_name"), F.col("own_name"))
+    layout = F.when(is_std, F.col("std_layout")).otherwise(F.col("own_layout"))
+    payload = F.substring("input", 9, 1 << 30)
+
+    no_call = F.col("input_len").isNull() | (F.col("input_len") < 4) | no_recipient
+    bare = F.col("input_len") == 4
+    ok = (
+        _hex_ok(payload)
+        & (F.length(payload) >= F.size(layout) * 64)
+        & F.forall(layout, lambda el: _word_ok(_payload_word(payload, el), el))
     )
+    params = F.transform(layout, lambda el, i: _param(_payload_word(payload, el), el, i))
+    decided = no_call | ~has_entry | bare | (layout.isNotNull() if jvm_words else F.lit(False))
+    fast = F.struct(
+        F.when(no_call, F.lit("")).when(~has_entry, F.lit("UNKNOWN")).when(bare | ok, name)
+        .otherwise(F.lit("UNKNOWN")).alias("name"),
+        F.when(no_call | ~has_entry | bare | ~ok, _no_params()).otherwise(params).alias("params"),
+        F.when(no_call | bare, F.lit(None).cast("string")).when(~has_entry, F.lit("error"))
+        .when(is_std, F.lit(None).cast("string")).when(ok, F.lit("event")).otherwise(F.lit("error"))
+        .alias("outcome"),
+    )
+    slow = _decode_calls(
+        ~decided,
+        F.when(~decided, F.col("input_len")),
+        F.when(~decided, no_recipient),
+        F.when(~decided, payload),
+        F.when(~decided, F.col("std_name")),
+        F.when(~decided, F.col("std_inputs")),
+        F.when(~decided, F.col("own_name")),
+        F.when(~decided, F.col("own_inputs")),
+    )
+    out = joined.withColumn("__d", F.when(decided, fast).otherwise(slow))
     needs_abi = (F.col("input_len") >= 4) & ~no_recipient & F.col("std_name").isNull()
-    out = joined.withColumn("__d", decoded).withColumn("needs_abi", needs_abi)
     return out.select(
         *txs.columns,
         F.col("__d.name").alias("method"),
         F.col("__d.params").alias("params"),
         F.col("__d.outcome").alias("outcome"),
-        "needs_abi",
+        needs_abi.alias("needs_abi"),
     )
 
 
@@ -250,6 +368,7 @@ def decode_log_row(topic_count, topics, data, std_name, std_inputs, own_name, ow
 
 @F.pandas_udf(_DECODED)
 def _decode_logs(
+    todo: pd.Series,
     topic_count: pd.Series,
     topics: pd.Series,
     data: pd.Series,
@@ -262,29 +381,69 @@ def _decode_logs(
         decode_log_row(
             _none(n), None if t is None else list(t), _none(d), _none(a), _none(b), _none(c), _none(e)
         )
-        for n, t, d, a, b, c, e in zip(topic_count, topics, data, std_name, std_inputs, own_name, own_inputs)
+        if k
+        else (None, None, None)
+        for k, n, t, d, a, b, c, e in zip(todo, topic_count, topics, data, std_name, std_inputs, own_name, own_inputs)
     ]
     return pd.DataFrame(rows, columns=["name", "params", "outcome"])
 
 
-def decode_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Adds ``event``, ``params``, ``outcome`` and ``needs_abi`` to logs from ``read_logs``."""
+def _log_fits(layout: Column) -> tuple[Column, Column]:
+    """(decodes, params) of the current log under an entry's one-word layout."""
+    topics, data = F.col("topics"), F.col("data")
+    indexed = F.size(F.filter(layout, lambda el: el["indexed"]))
+    plain = F.size(layout) - indexed
+    decodes = (
+        (F.col("topic_count") == indexed + 1)
+        & (F.length(data) >= plain * 64)
+        & F.forall(layout, lambda el: _word_ok(_log_word(topics, data, el), el))
+    )
+    params = F.transform(layout, lambda el, i: _param(_log_word(topics, data, el), el, i))
+    return decodes, params
+
+
+def decode_logs(logs: DataFrame, catalog: DataFrame, jvm_words: bool = True) -> DataFrame:
+    """Adds ``event``, ``params``, ``outcome`` and ``needs_abi`` to logs from ``read_logs``.
+
+    As for calls, logs whose entries have only one-word arguments are decoded with
+    column expressions and the rest by the Arrow UDF.
+    """
     ship_package(logs.sparkSession)
     std, own = _split(catalog, "event")
     joined = logs.join(F.broadcast(std.withColumnRenamed("selector", "topic0")), "topic0", "left").join(
         own.withColumnRenamed("selector", "topic0"), ["address", "topic0"], "left"
     )
-    has_entry = F.col("std_name").isNotNull() | F.col("own_name").isNotNull()
-    decoded = _decode_logs(
-        "topic_count",
-        F.when(has_entry, F.col("topics")),
-        F.when(has_entry, F.col("data")),
-        "std_name",
-        "std_inputs",
-        "own_name",
-        "own_inputs",
+    has_std = F.col("std_name").isNotNull()
+    has_own = F.col("own_name").isNotNull()
+    has_entry = has_std | has_own
+    no_topic = F.coalesce(F.col("topic_count"), F.lit(0)) == 0
+    parsed = F.forall("topics", _hex_ok) & _hex_ok(F.col("data"))
+    std_ok, std_params = _log_fits(F.col("std_layout"))
+    own_ok, own_params = _log_fits(F.col("own_layout"))
+    std_wins = has_std & parsed & F.col("std_layout").isNotNull() & std_ok
+    known = (~has_std | F.col("std_layout").isNotNull()) & (~has_own | F.col("own_layout").isNotNull())
+    decided = no_topic | ~has_entry | (((known | std_wins)) if jvm_words else F.lit(False))
+    own_wins = has_own & parsed & own_ok
+    fast = F.struct(
+        F.when(no_topic, F.lit("")).when(~has_entry, F.lit("UNKNOWN")).when(std_wins, F.col("std_name"))
+        .when(~has_own, F.lit("UNKNOWN")).otherwise(F.col("own_name")).alias("name"),
+        F.when(no_topic | ~has_entry, _no_params()).when(std_wins, std_params).when(own_wins, own_params)
+        .otherwise(_no_params()).alias("params"),
+        F.when(no_topic, F.lit(None).cast("string")).when(~has_entry, F.lit("error"))
+        .when(std_wins, F.lit(None).cast("string")).when(own_wins, F.lit("event")).otherwise(F.lit("error"))
+        .alias("outcome"),
+    )
+    slow = _decode_logs(
+        ~decided,
+        F.when(~decided, F.col("topic_count")),
+        F.when(~decided, F.col("topics")),
+        F.when(~decided, F.col("data")),
+        F.when(~decided, F.col("std_name")),
+        F.when(~decided, F.col("std_inputs")),
+        F.when(~decided, F.col("own_name")),
+        F.when(~decided, F.col("own_inputs")),
     )
-    out = joined.withColumn("__d", decoded)
+    out = joined.withColumn("__d", F.when(decided, fast).otherwise(slow))
     # A log needs its emitter's ABI unless no topic or a standard definition decoded it.
     return out.select(
         *logs.columns,
