@@ -18,13 +18,14 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's application.
 
-    The Arrow UDFs, ``mapInArrow`` functions and the stream source are pickled by
-    reference to their modules, so executors must import ``chainlens``. The
-    package's sources are zipped once per application and added with
-    ``addPyFile``, which copies them to every executor.
+    The Arrow UDFs and ``mapInArrow`` functions are pickled by reference to their
+    modules, so Python workers must import ``chainlens``. On a cluster the package
+    is installed on the executors or passed with ``--py-files``. A local session
+    (tests, a laptop), whose workers may start in another folder, gets the
+    package's sources zipped once per application and added with ``addPyFile``.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not (sc.master or "").startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     parent = os.path.dirname(package)
