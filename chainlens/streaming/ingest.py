@@ -6,11 +6,16 @@ For every micro-batch of the confirmed-block stream (``streaming.blocks``):
 2. run the batch ingest (type, register new contracts, decode, filter),
 3. commit blocks, transactions and logs under the micro-batch id, all or
    nothing (a replayed id is a no-op),
-4. write the contract dimension and the saved progress as new versions.
-
-Steps 4 recompute their whole result from committed data, so repeating them
-after a restart gives the same tables. Together with the streaming checkpoint a
-restarted query neither loses nor repeats a batch.
+4. append the batch's new and changed contracts to the versioned contract
+   dimension, under a version derived from the micro-batch id (a partition that
+   a replay overwrites with the same rows),
+5. write the saved progress as a new version, recomputed from the stored and
+   committed blocks.
+
+Every step gives the same tables when a batch is repeated after a restart, so
+together with the streaming checkpoint a restarted query neither loses nor
+repeats a batch. The dimension grows by the batch's changes only; readers take
+the latest version per address.
 """
 
 from __future__ import annotations
@@ -32,11 +37,45 @@ PROGRESS = "progress"
 CHAIN_TABLES = ("blocks", "transactions", "logs")
 
 
+def _appended_contracts(spark, root: str) -> DataFrame | None:
+    path = os.path.join(root, CONTRACTS)
+    try:
+        return spark.read.option("basePath", path).parquet(path).drop("batch_id")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def contract_versions(spark, root: str, initial: DataFrame) -> DataFrame:
+    """Every stored contract version: the initial dimension plus the rows streamed batches appended."""
+    rows = initial.select(*C.CONTRACT_COLUMNS)
+    appended = _appended_contracts(spark, root)
+    if appended is not None:
+        rows = rows.unionByName(appended.select(*C.CONTRACT_COLUMNS))
+    return rows
+
+
 def current_contracts(spark, root: str, initial: DataFrame) -> DataFrame:
-    """The contract dimension as last written under ``root``, else ``initial``."""
-    if sinks.current_version(spark, os.path.join(root, CONTRACTS)) is None:
-        return initial
-    return sinks.read_current(spark, os.path.join(root, CONTRACTS))
+    """The current contract dimension: the latest version per address."""
+    return C.latest_contracts(contract_versions(spark, root, initial))
+
+
+def append_contract_versions(updates: DataFrame, root: str, batch_id: int, base_version: int) -> None:
+    """Store one batch's contract rows as version ``base_version + batch_id + 1``.
+
+    The rows go to the batch's own partition, which a replay of the batch overwrites.
+    """
+    (
+        updates.dropDuplicates(["address"])
+        .withColumn("version", F.lit(base_version + batch_id + 1).cast("long"))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .select(*C.CONTRACT_COLUMNS, "batch_id")
+        .write.partitionBy("batch_id")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(os.path.join(root, CONTRACTS))
+    )
 
 
 def current_progress(spark, root: str, initial: DataFrame) -> DataFrame:
@@ -61,6 +100,7 @@ def ingest_batch(
     progress: DataFrame,
     stored_blocks: DataFrame,
     root: str,
+    base_version: int = 0,
 ) -> None:
     """Fetch, decode, commit and record one micro-batch of confirmed block numbers."""
     spark = numbers.sparkSession
@@ -74,8 +114,7 @@ def ingest_batch(
     sinks.commit_block_batch(
         spark, {k: tables[k] for k in CHAIN_TABLES}, os.path.join(root, BATCHES), batch_id=f"stream-{batch_id}"
     )
-    updates = tables["contracts"].checkpoint()
-    sinks.replace_table(C.upsert_contracts(dimension, updates), os.path.join(root, CONTRACTS))
+    append_contract_versions(tables["contracts"], root, batch_id, base_version)
     blocks = stored_blocks.select(*I.BLOCK_COLUMNS)
     mine = committed(spark, root, "blocks")
     if mine is not None:
@@ -96,11 +135,25 @@ def stream_ingest(
     available_now: bool = False,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start ingesting a stream of confirmed block numbers into the tables under ``root``."""
+    """Start ingesting a stream of confirmed block numbers into the tables under ``root``.
+
+    ``contracts`` is the stored contract dimension (all versions); streamed batches
+    add versions above its largest one.
+    """
+    base_version = contracts.agg(F.max("version")).first()[0] or 0
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(
-            batch, batch_id, transport, abi_responses, call_results, contracts, progress, stored_blocks, root
+            batch,
+            batch_id,
+            transport,
+            abi_responses,
+            call_results,
+            contracts,
+            progress,
+            stored_blocks,
+            root,
+            base_version,
         )
 
     writer = numbers.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)

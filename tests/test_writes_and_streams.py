@@ -242,3 +242,30 @@ def test_node_transport_fetches_each_range_once(spark):
     assert got.logs.count() == 40
     assert N.fetch_block_range(spark, 0, 139, transport).blocks.count() == 0
     assert transport.head_function()() == 139
+
+
+def test_stream_ingest_batch_replay_changes_nothing(spark, sf001):
+    from chainlens.streaming import ingest as SI
+
+    t = Tables(spark, sf001)
+    transport = PT.table_transport(t)
+    low, high = transport.bounds()
+    numbers = spark.range(low, high + 1).withColumnRenamed("id", "number")
+    root = _scratch()
+    seen = []
+    for _ in range(2):  # the same batch id twice, as after a restart
+        SI.ingest_batch(
+            numbers, 0, transport, t.abi_responses, t.call_results, t.contract_versions, t.saved_progress,
+            t.chain_blocks, root, base_version=10**6,
+        )
+        seen.append(
+            (
+                {n: SI.committed(spark, root, n).count() for n in SI.CHAIN_TABLES},
+                sorted(map(repr, SI.current_contracts(spark, root, t.contract_versions).collect())),
+                SI.contract_versions(spark, root, t.contract_versions).count(),
+                sorted(map(repr, SI.current_progress(spark, root, t.saved_progress).collect())),
+            )
+        )
+    assert seen[0] == seen[1]
+    want = {r[0]: r[1] for r in duck(sf001).sql(PS.COMMIT_BLOCK_BATCH_SQL).fetchall()}
+    assert seen[0][0] == want
