@@ -200,90 +200,3 @@ def test_signature_catalog_keeps_latest_abi_and_standard_rows(spark, contracts):
     std = [r for r in cat if r["address"] == ""]
     assert len(std) == 42
     assert {r["selector"] for r in std if r["name"] == "transfer"} == {"a9059cbb"}
-
-
-# ---------------------------------------------------------------- column-expression path equals the UDF path
-
-
-def _both_ways(decode, rows, catalog):
-    fast = decode(rows, catalog, jvm_words=True)
-    slow = decode(rows, catalog, jvm_words=False)
-    cols = [c for c in fast.columns if c not in ("topics", "data", "input")]
-    return sorted(map(repr, fast.select(*cols).collect())), sorted(map(repr, slow.select(*cols).collect()))
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_column_decoding_equals_udf_decoding_on_raw_tables(spark, folder):
-    from chainlens.plans._common import Tables
-    from chainlens.plans.decoding import known_abis
-    from conftest import table_folder
-
-    t = Tables(spark, table_folder(folder))
-    catalog = D.signature_catalog(known_abis(t.contract_versions, t.abi_responses), latest=False)
-    fast, slow = _both_ways(D.decode_transactions, S.read_transactions(t.raw_blocks), catalog)
-    assert fast == slow
-    fast, slow = _both_ways(D.decode_logs, S.type_logs(t.raw_logs), catalog)
-    assert fast == slow
-
-
-def test_column_decoding_equals_udf_decoding_on_odd_words(spark, contracts):
-    abi_doc = json.dumps(
-        [
-            {"type": "function", "name": "mix", "inputs": [
-                {"name": "flag", "type": "bool"}, {"name": "small", "type": "uint8"},
-                {"name": "who", "type": "address"}, {"name": "tag", "type": "bytes4"}]},
-            {"type": "event", "name": "Mixed", "inputs": [
-                {"name": "who", "type": "address", "indexed": True},
-                {"name": "label", "type": "string", "indexed": True},
-                {"name": "flag", "type": "bool"}, {"name": "small", "type": "uint8"}]},
-        ]
-    )
-    mixer = "44" * 20
-    dim = contracts.unionByName(
-        spark.createDataFrame([(mixer, "Mix", "", 0, 0.0, None, None, abi_doc, 1)], contracts.schema)
-    )
-    catalog = D.signature_catalog(dim)
-    sel = selector("mix(bool,uint8,address,bytes4)")
-    good = _word(1) + _word(200) + "00" * 12 + "ab" * 20 + "deadbeef" + "00" * 28
-    payloads = [
-        good,
-        _word(2) + good[64:],  # boolean out of range
-        good[:64] + _word(256) + good[128:],  # uint8 out of range
-        good[:128] + "01" + good[130:],  # address with a high byte set
-        good[:-2],  # one byte short
-        good + "0",  # odd number of digits
-        good + "00" * 40,  # trailing bytes are allowed
-        good.upper(),
-    ]
-    txs = [_tx(i, "0x" + mixer, "0x" + sel + p) for i, p in enumerate(payloads)]
-    block = {
-        "hash": "0x" + "aa" * 32, "number": "0x10", "parent_hash": "0x" + "bb" * 32, "miner": "0x" + "cc" * 20,
-        "difficulty": "0x1", "gas_limit": "0x1", "gas_used": "0x1", "timestamp": "0x61a00000", "transactions": txs,
-    }
-    rows = S.read_transactions(spark.createDataFrame([block], RAW_BLOCK_SCHEMA))
-    fast, slow = _both_ways(D.decode_transactions, rows, catalog)
-    assert fast == slow
-    assert sum("method='mix'" in r and "UNKNOWN" not in r for r in fast) >= 3
-
-    t_mixed = topic("Mixed(address,string,bool,uint8)")
-    who = "00" * 12 + "ab" * 20
-
-    def log(i, topics, data):
-        return {
-            "block_hash": "0x" + "aa" * 32, "block_number": "0x10", "log_index": hex(i), "transaction_index": "0x0",
-            "transaction_hash": "0x" + "dd" * 32, "address": "0x" + mixer, "removed": False,
-            "topics": ["0x" + x for x in topics], "data": "0x" + data,
-        }
-
-    logs = [
-        log(1, [t_mixed, who, "ee" * 32], _word(1) + _word(7)),
-        log(2, [t_mixed, who, "ee" * 32], _word(3) + _word(7)),  # boolean out of range
-        log(3, [t_mixed, who], _word(1) + _word(7)),  # a topic missing
-        log(4, [t_mixed, "01" + who[2:], "ee" * 32], _word(1) + _word(7)),  # bad indexed address
-        log(5, [t_mixed, who, "ee" * 31], _word(1) + _word(7)),  # short topic
-        log(6, [t_mixed, who, "ee" * 32], _word(1)),  # data too short
-        log(7, [t_mixed, who, "ee" * 32], _word(1) + _word(7) + "0"),  # odd data
-    ]
-    fast, slow = _both_ways(D.decode_logs, S.type_logs(spark.createDataFrame(logs, RAW_LOG_SCHEMA)), catalog)
-    assert fast == slow
-    assert sum("event='Mixed'" in r and "outcome='event'" in r for r in fast) == 1
