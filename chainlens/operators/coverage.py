@@ -9,7 +9,7 @@ which is broadcast. Since block numbers are distinct, a range holds at most its
 width of rows per side, so no task sorts more than one range.
 
 Runs are found from their ends: ``n`` starts a run when ``n - 1`` is not stored and
-ends one when ``n + 1`` is not stored (two anti-joins). Starts and ends alternate,
+ends one when ``n + 1`` is not stored (one aggregation). Starts and ends alternate,
 so each start pairs with the next end, and each gap runs from one end + 1 to the
 next start - 1.
 """
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.session import checkpoint_root
+
 MAX_BUCKETS = 4096
 
 
@@ -72,21 +74,48 @@ def next_at_or_after(left: DataFrame, right: DataFrame, payload: list[str] | Non
     )
 
 
-def distinct_numbers(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The set of stored block numbers (any row, sign or hash) as column ``n``.
+def stored_numbers(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Stored block numbers (any row, sign or hash) as column ``n``; repeats kept.
 
-    Known intervals ``(low, high)`` add their numbers to the set.
+    Known intervals ``(low, high)`` add their numbers.
     """
     nums = blocks.select(F.col("number").alias("n"))
     if known is not None:
         nums = nums.unionByName(known.select(F.explode(F.sequence("low", "high")).alias("n")))
-    return nums.distinct()
+    return nums
+
+
+def distinct_numbers(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The set of stored block numbers as column ``n``."""
+    return stored_numbers(blocks, known).distinct()
 
 
 def _starts_and_ends(nums: DataFrame) -> tuple[DataFrame, DataFrame]:
-    starts = nums.join(nums.select((F.col("n") + 1).alias("n")), "n", "left_anti")
-    ends = nums.join(nums.select((F.col("n") - 1).alias("n")), "n", "left_anti")
-    return starts, ends
+    """First and last numbers of every run, from one aggregation over the numbers.
+
+    Each number also marks its successor (as having a stored predecessor) and its
+    predecessor (as having a stored successor); one ``groupBy`` then finds the
+    numbers without one or the other. The result holds one or two rows per run, so
+    it is checkpointed to the shared folder and the as-of joins that follow read
+    it instead of recomputing the aggregation.
+    """
+    checkpoint_root(nums.sparkSession)
+    tagged = (
+        nums.select("n", F.lit(0).alias("k"))
+        .unionByName(nums.select((F.col("n") + 1).alias("n"), F.lit(1).alias("k")))
+        .unionByName(nums.select((F.col("n") - 1).alias("n"), F.lit(2).alias("k")))
+    )
+    marks = tagged.groupBy("n").agg(
+        F.max((F.col("k") == 0).cast("int")).alias("stored"),
+        F.max((F.col("k") == 1).cast("int")).alias("after_stored"),
+        F.max((F.col("k") == 2).cast("int")).alias("before_stored"),
+    )
+    bounds = (
+        marks.where((F.col("stored") == 1) & ((F.col("after_stored") == 0) | (F.col("before_stored") == 0)))
+        .select("n", (F.col("after_stored") == 0).alias("is_start"), (F.col("before_stored") == 0).alias("is_end"))
+        .checkpoint()
+    )
+    return bounds.where("is_start").select("n"), bounds.where("is_end").select("n")
 
 
 def block_intervals(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -94,13 +123,13 @@ def block_intervals(blocks: DataFrame, known: DataFrame | None = None) -> DataFr
 
     ``known`` intervals are merged in with set semantics.
     """
-    starts, ends = _starts_and_ends(distinct_numbers(blocks, known))
+    starts, ends = _starts_and_ends(stored_numbers(blocks, known))
     return next_at_or_after(starts, ends).select(F.col("n").alias("low"), F.col("next").alias("high"))
 
 
 def block_gaps(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Missing closed ranges between neighbouring runs; nothing before the first or after the last."""
-    starts, ends = _starts_and_ends(distinct_numbers(blocks, known))
+    starts, ends = _starts_and_ends(stored_numbers(blocks, known))
     gap_lows = ends.select((F.col("n") + 1).alias("n"))
     gap_highs = starts.select((F.col("n") - 1).alias("n"))
     return (
@@ -164,25 +193,32 @@ def advance_progress(progress: DataFrame, blocks: DataFrame) -> DataFrame:
     ``hi_block`` becomes the high of the run that contains it and ``low_block`` the
     low of the run that contains it, never across a gap; an end whose block is not
     stored stays. The end times follow a moved end; unmoved ends keep theirs.
+
+    Both ends of every saved range go through one as-of join against the runs, and
+    only the blocks at the new ends (two per saved process) are read for their times.
     """
+    checkpoint_root(progress.sparkSession)
     runs = block_intervals(blocks)
-    hi = containing_run(progress.select("process_id", F.col("hi_block").alias("n")), runs)
-    lo = containing_run(progress.select("process_id", F.col("low_block").alias("n")), runs)
-    new_ends = (
-        progress.join(hi.select("process_id", F.col("run_high").alias("new_hi")), "process_id", "left")
-        .join(lo.select("process_id", F.col("run_low").alias("new_lo")), "process_id", "left")
-        .select(
-            "process_id",
-            "hi_block",
-            "low_block",
-            "hi_block_time",
-            "low_block_time",
-            F.greatest("hi_block", F.coalesce("new_hi", "hi_block")).alias("new_hi"),
-            F.least("low_block", F.coalesce("new_lo", "low_block")).alias("new_lo"),
-        )
-    )
-    times = block_times(blocks)
-    # One row per saved process: bounded by the number of ingest processes.
+    points = progress.select("process_id", F.lit(True).alias("is_hi"), F.col("hi_block").alias("n")).unionByName(
+        progress.select("process_id", F.lit(False).alias("is_hi"), F.col("low_block").alias("n"))
+    )
+    found = containing_run(points, runs).groupBy("process_id").agg(
+        F.max(F.when(F.col("is_hi"), F.col("run_high"))).alias("new_hi"),
+        F.min(F.when(~F.col("is_hi"), F.col("run_low"))).alias("new_lo"),
+    )
+    new_ends = progress.join(found, "process_id", "left").select(
+        "process_id",
+        "hi_block",
+        "low_block",
+        "hi_block_time",
+        "low_block_time",
+        F.greatest("hi_block", F.coalesce("new_hi", "hi_block")).alias("new_hi"),
+        F.least("low_block", F.coalesce("new_lo", "low_block")).alias("new_lo"),
+    ).checkpoint()  # one row per saved process, read four times below
+    # At most two numbers per saved process: bounded by the number of ingest processes.
+    wanted = new_ends.select(F.col("new_hi").alias("n")).unionByName(new_ends.select(F.col("new_lo").alias("n")))
+    at_ends = blocks.join(F.broadcast(wanted.distinct()), F.col("number") == F.col("n"), "left_semi")
+    times = block_times(at_ends)
     ends = F.broadcast(new_ends.select("process_id", "new_hi", "new_lo"))
     hi_t = times.join(ends.select("process_id", F.col("new_hi").alias("n")), "n").select(
         "process_id", F.col("block_time").alias("t_hi")
