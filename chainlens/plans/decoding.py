@@ -95,13 +95,10 @@ def backfill_selection(chain_blocks: DataFrame, raw_blocks: DataFrame, older: in
     inside = found.where(F.col("gap_low").isNotNull() & (F.col("gap_low") <= F.col("n")))
     picked = inside.select(F.col("n").alias("number"), "hash")
     if older > 0:
-        lowest = chain_blocks.agg(F.min("number").alias("lowest"))
-        below = per_number.join(
-            lowest.hint("broadcast"),
-            (F.col("n") < F.col("lowest")) & (F.col("n") >= F.col("lowest") - F.lit(older)),
-            "inner",
-        ).select(F.col("n").alias("number"), "hash")
-        picked = picked.unionByName(below)
+        lowest = chain_blocks.agg(F.min("number")).first()[0]
+        if lowest is not None:
+            below = per_number.where((F.col("n") < F.lit(lowest)) & (F.col("n") >= F.lit(lowest - older)))
+            picked = picked.unionByName(below.select(F.col("n").alias("number"), "hash"))
     return picked
 
 
