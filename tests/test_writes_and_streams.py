@@ -269,3 +269,18 @@ def test_stream_ingest_batch_replay_changes_nothing(spark, sf001):
     assert seen[0] == seen[1]
     want = {r[0]: r[1] for r in duck(sf001).sql(PS.COMMIT_BLOCK_BATCH_SQL).fetchall()}
     assert seen[0][0] == want
+
+
+def test_backfill_takes_older_blocks_below_the_stored_chain(spark, sf001):
+    from chainlens.functions.columns import hex_to_long
+
+    t = Tables(spark, sf001)
+    lowest = t.chain_blocks.agg(F.min("number")).first()[0]
+    # Hide the first 50 stored numbers, so delivered blocks lie below the chain.
+    chain = t.chain_blocks.where(F.col("number") >= lowest + 50)
+    start = lowest + 50
+    delivered = sorted(r[0] for r in t.raw_blocks.select(hex_to_long("number")).distinct().collect())
+    for older in (0, 5, 30):
+        got = PD.backfill_selection(chain, t.raw_blocks, older)
+        below = sorted(r[0] for r in got.where(F.col("number") < start).collect())
+        assert below == [n for n in delivered if start - older <= n < start]
