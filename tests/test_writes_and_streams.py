@@ -284,3 +284,25 @@ def test_backfill_takes_older_blocks_below_the_stored_chain(spark, sf001):
         got = PD.backfill_selection(chain, t.raw_blocks, older)
         below = sorted(r[0] for r in got.where(F.col("number") < start).collect())
         assert below == [n for n in delivered if start - older <= n < start]
+
+
+def test_streams_keep_all_nine_rollups(spark, odd):
+    t = Tables(spark, odd)
+    sources = {
+        "blocks": t.chain_blocks,
+        "transactions": _exact_amounts(t.chain_txs),
+        "logs": _exact_amounts(t.chain_logs),
+    }
+    out = _scratch()
+    for source, facts in sources.items():
+        feed = os.path.join(_scratch(), source)
+        facts.repartition(3).write.parquet(feed)  # three files, so three micro-batches
+        stream = SR.read_fact_stream(spark, feed, facts.schema, max_files=1)
+        SR.stream_rollups(stream, source, out, os.path.join(_scratch(), "ckpt"), available_now=True).awaitTermination()
+    for name, spec in R.ROLLUPS.items():
+        assert assert_frames_same(SR.read_rollup(spark, out, name), R.build_rollup(spec, sources[spec.source])) > 0
+
+
+def _exact_amounts(df):
+    # Amounts below 2^40 keep the sums exact in any order of micro-batches.
+    return df.where(F.forall("params", lambda p: F.abs(p["value_double"]) < F.lit(2.0**40)))
