@@ -101,10 +101,7 @@ def ingest_block_range(
     checkpoint_root(raw_blocks.sparkSession)
     # Only the ABIs of contracts this batch calls or hears from are exploded and
     # hashed, so the cost follows the batch, not the size of the dimension.
-    touched_addresses = (
-        txs.select(F.col("to_address").alias("address")).unionByName(logs.select("address")).distinct()
-    )
-    catalog = D.signature_catalog(current.join(touched_addresses, "address", "left_semi"), latest=False)
+    catalog = D.touched_catalog(current, txs, logs)
     first_txs = D.decode_transactions(txs, catalog).checkpoint()
     first_logs = D.decode_logs(logs, catalog).checkpoint()
 

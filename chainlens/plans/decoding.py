@@ -38,14 +38,12 @@ def signature_catalog(spark: SparkSession, root: str) -> DataFrame:
     return D.signature_catalog(Tables(spark, root).contract_versions).select(*CATALOG_OUTPUT)
 
 
-def _catalog(t: Tables) -> DataFrame:
-    return D.signature_catalog(known_abis(t.contract_versions, t.abi_responses), latest=False)
-
-
 def decode_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Every raw transaction with its decoded method and arguments."""
     t = Tables(spark, root)
-    out = D.decode_transactions(S.read_transactions(t.raw_blocks), _catalog(t))
+    txs = S.read_transactions(t.raw_blocks)
+    catalog = D.touched_catalog(known_abis(t.contract_versions, t.abi_responses), txs=txs)
+    out = D.decode_transactions(txs, catalog)
     return out.select(
         "hash", "block_number", "txn_index", "from_address", "to_address", "selector", "method", "params",
         "outcome", "block_time",
@@ -55,7 +53,9 @@ def decode_transactions(spark: SparkSession, root: str) -> DataFrame:
 def decode_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every raw log with its decoded event and arguments."""
     t = Tables(spark, root)
-    out = D.decode_logs(S.type_logs(t.raw_logs), _catalog(t))
+    logs = S.type_logs(t.raw_logs)
+    catalog = D.touched_catalog(known_abis(t.contract_versions, t.abi_responses), logs=logs)
+    out = D.decode_logs(logs, catalog)
     return out.select(
         "block_number", "log_index", "removed", "txn_hash", "address", "topic0", "event", "params", "outcome",
     )
@@ -64,9 +64,11 @@ def decode_logs(spark: SparkSession, root: str) -> DataFrame:
 def discover_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Addresses met in the raw data that need their own ABI and are not in the dimension."""
     t = Tables(spark, root)
-    catalog = D.signature_catalog(t.contract_versions)
-    txs = D.decode_transactions(S.read_transactions(t.raw_blocks), catalog)
-    logs = D.decode_logs(S.read_logs(t.raw_logs, t.raw_blocks), catalog)
+    raw_txs = S.read_transactions(t.raw_blocks)
+    raw_logs = S.read_logs(t.raw_logs, t.raw_blocks)
+    catalog = D.touched_catalog(C.latest_contracts(t.contract_versions), raw_txs, raw_logs)
+    txs = D.decode_transactions(raw_txs, catalog)
+    logs = D.decode_logs(raw_logs, catalog)
     return C.discover_contracts(txs, logs, t.contract_versions)
 
 

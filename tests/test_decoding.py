@@ -200,3 +200,24 @@ def test_signature_catalog_keeps_latest_abi_and_standard_rows(spark, contracts):
     std = [r for r in cat if r["address"] == ""]
     assert len(std) == 42
     assert {r["selector"] for r in std if r["name"] == "transfer"} == {"a9059cbb"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_of_touched_contracts_decodes_like_the_full_catalog(spark, folder):
+    from chainlens.operators.contracts import latest_contracts
+    from chainlens.plans._common import Tables
+    from conftest import table_folder
+
+    t = Tables(spark, table_folder(folder))
+    current = latest_contracts(t.contract_versions)
+    txs, logs = S.read_transactions(t.raw_blocks), S.type_logs(t.raw_logs)
+    full = D.signature_catalog(current, latest=False)
+    narrow = D.touched_catalog(current, txs, logs)
+    cols = ["hash", "method", "params", "outcome"]
+    assert sorted(map(repr, D.decode_transactions(txs, narrow).select(*cols).collect())) == sorted(
+        map(repr, D.decode_transactions(txs, full).select(*cols).collect())
+    )
+    cols = ["block_hash", "log_index", "removed", "event", "params", "outcome"]
+    assert sorted(map(repr, D.decode_logs(logs, narrow).select(*cols).collect())) == sorted(
+        map(repr, D.decode_logs(logs, full).select(*cols).collect())
+    )
