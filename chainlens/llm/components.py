@@ -38,3 +38,11 @@ def components(links: DataFrame) -> DataFrame:
         later = found.select(F.col("node").alias("component"), F.col("component").alias("last"))
         found = joined.pop().join(later, "component", "left").select("node", F.coalesce("last", "component").alias("component"))
     return found
+
+
+def label_nodes(nodes: DataFrame, links: DataFrame, least: str) -> DataFrame:
+    """``(node, label)``: the smallest ``least`` in the component of each row of ``nodes(node, least)``; nodes are unique."""
+    found = components(links).withColumnRenamed("node", "n")
+    joined = nodes.join(found, F.col("node") == F.col("n"), "left").select("node", least, F.coalesce("component", "node").alias("component")).checkpoint()
+    labels = joined.groupBy("component").agg(F.min(least).alias("label"))
+    return joined.join(labels, "component").select("node", "label")

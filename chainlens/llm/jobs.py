@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import boilerplate, mixing, resharding
+from chainlens.llm import boilerplate, embedding, mixing, resharding, simhash
 from chainlens.llm.text import word_count
 from chainlens.session import checkpoint_root, use_utc, work_folder
 
@@ -52,3 +52,15 @@ def drop_site_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text of each page without the lines that many pages of its host share."""
     pages = table(spark, folder, "pages")
     return boilerplate.drop_site_lines(pages, boilerplate.host_of(F.col("url")), boilerplate.html_lines(F.col("html"))).drop("html")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id among its near-duplicates."""
+    found = simhash.near_duplicates(table(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of near-duplicates of each vector and the smallest id among those reachable."""
+    found = embedding.near_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.select("vec_id", "n_links", "component_id", "kept")
