@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import boilerplate, embedding, mixing, resharding, simhash
+from chainlens.llm import boilerplate, decontamination, embedding, extraction, language_model, mixing, quality, resharding, simhash
 from chainlens.llm.text import word_count
 from chainlens.session import checkpoint_root, use_utc, work_folder
 
@@ -64,3 +64,48 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Number of near-duplicates of each vector and the smallest id among those reachable."""
     found = embedding.near_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
     return found.select("vec_id", "n_links", "component_id", "kept")
+
+
+#: Of four folds of documents, the one whose labels no quality model sees.
+HELD_OUT_FOLD = 2
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Machine:
+    """A quality model that leaves one fold of the labels for measuring it."""
+    return quality.train(docs, labels.where(fold(F.col("doc_id"), 4) != HELD_OUT_FOLD))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; labels of held-out documents were not used."""
+    docs = table(spark, folder, "documents")
+    score = quality.quality(quality_model(docs, table(spark, folder, "labels")), F.col("text"), F.col("n_chars"))
+    held_out = F.coalesce(fold(F.col("doc_id"), 4) == HELD_OUT_FOLD, F.lit(False))
+    return docs.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= quality.GOOD).cast("int"))
+
+
+#: Of seven folds of documents, the one that the language model does not learn from.
+UNREAD_FOLD = 2
+
+
+def score_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a neural and a unigram model, learned from the other folds."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(fold(F.col("doc_id"), 7) == UNREAD_FOLD, F.lit(False))
+    read = docs.where(~held_out).select("text")
+    counts = language_model.count_tokens(read).checkpoint()
+    lexicon = language_model.lexicon(counts)
+    scored = language_model.score(docs, counts, lexicon, language_model.train(read, lexicon))
+    return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", held_out)
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of each page."""
+    pages = table(spark, folder, "pages")
+    text = extraction.extract(F.col("html"))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the place and share of its words."""
+    found = decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id").drop("text_hash")

@@ -74,7 +74,13 @@ def _tables(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts in order, and the number of words of each.
+    """A 64-bit hash of every word of the texts in order, and the number of words of each."""
+    hashes, counts, _ = hash_words_and_endings(texts)
+    return hashes, counts
+
+
+def hash_words_and_endings(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``hash_words``, with the last two bytes of every word as one number.
 
     The hash of a word is a polynomial of its bytes modulo 2**64, taken for all words
     at once as differences of one running sum, then mixed. Equal words have equal
@@ -92,4 +98,5 @@ def hash_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     h ^= h >> np.uint64(32)
     until = np.cumsum([len(t) + 1 for t in texts])
     counts = np.diff(np.concatenate(([0], np.searchsorted(starts, until))))
-    return h, counts
+    endings = joined[np.maximum(ends - 2, starts)].astype(np.int64) * 256 + joined[ends - 1]
+    return h, counts, endings
