@@ -40,21 +40,20 @@ def best_paths(nodes: DataFrame, branches: int) -> DataFrame:
     linked = nodes.join(known, F.col("tree").eqNullSafe(F.col("t")) & (F.col("parent") == F.col("known")), "left")
     seen = linked.select("tree", "id", F.col("known").alias("above"), F.coalesce("score", F.lit(0.0)).alias("sum"), F.lit(1).cast("long").alias("length")).checkpoint()
     leaves = seen.join(seen.select(F.col("tree").alias("t"), F.col("above").alias("a")), F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("a")), "left_anti").select("tree", "id")
-    most, steps = seen.count(), []
-    while 2 ** len(steps) <= most and not (further := seen.where("above is not null")).isEmpty():
-        steps.append(further.select("tree", "id", "above"))
-        far = seen.select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("above").alias("next"), F.col("sum").alias("more"), F.col("length").alias("longer"))
-        joined = seen.join(far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("i")), "left")
-        seen = joined.select("tree", "id", F.col("next").alias("above"), (F.col("sum") + F.coalesce("more", F.lit(0.0))).alias("sum"), (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")).checkpoint()
-    ends = leaves.join(seen.where("above is null").withColumnsRenamed({"tree": "t", "id": "i"}), F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")))
+    most, steps, ended, open_ = seen.count(), [], seen.where("above is null"), seen.where("above is not null")
+    while 2 ** len(steps) <= most and not open_.isEmpty():
+        steps.append(open_.select("tree", "id", "above"))
+        far = ended.union(open_).select(F.col("tree").alias("t"), F.col("id").alias("i"), F.col("above").alias("next"), F.col("sum").alias("more"), F.col("length").alias("longer"))
+        joined = open_.join(far, F.col("tree").eqNullSafe(F.col("t")) & (F.col("above") == F.col("i")))
+        seen = joined.select("tree", "id", F.col("next").alias("above"), (F.col("sum") + F.col("more")).alias("sum"), (F.col("length") + F.col("longer")).alias("length")).checkpoint()
+        ended, open_ = ended.union(seen.where("above is null")), seen.where("above is not null")
+    ends = leaves.join(ended.withColumnsRenamed({"tree": "t", "id": "i"}), F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")))
     rank = F.row_number().over(W.partitionBy("tree").orderBy(F.desc(F.col("sum") / F.col("length")), "id"))
-    path = ends.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"))
+    path = ends.withColumn("rank", rank).where(F.col("rank") <= branches).select("tree", F.col("id").alias("leaf"), "id", F.lit(0).cast("long").alias("up"), "length").checkpoint()
     for k in reversed(range(len(steps))):
         jump = steps[k].withColumnsRenamed({"tree": "t", "id": "i"})
-        joined = path.join(jump, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")), "left")
-        here, above = F.struct("id", "up"), F.struct(F.col("above").alias("id"), (F.col("up") + 2**k).alias("up"))
-        found = F.explode(F.when(F.col("above").isNull(), F.array(here)).otherwise(F.array(here, above)))
-        path = joined.select("tree", "leaf", found.alias("at")).select("tree", "leaf", "at.id", "at.up")
+        further = path.where(F.col("up") + 2**k < F.col("length")).join(jump, F.col("tree").eqNullSafe(F.col("t")) & (F.col("id") == F.col("i")))
+        path = path.union(further.select("tree", "leaf", F.col("above").alias("id"), F.col("up") + 2**k, "length")).checkpoint()
     return path
 
 
