@@ -128,6 +128,7 @@ LABELLED = """
  0 0   2 1.0    2 1.0    3 1.0  0 |  0 0   1 1.0    0 0.0    1 1.0  0 |  0 0  20 0.9   12 1.0   15 0.8  0
  0 0   4 0.0    1 1.0    2 1.0  0 |  0 0   3 0.0    0 0.0    2 1.0  0 |  0 0   6 0.0    3 1.0    0 0.0  0
  0 0   5 0.6   50 0.0    4 1.0  0 |  0 0  12 0.7    9 0.6   40 0.0  0 |  0 0   2 0.0    4 0.0    3 0.0  0
+ 0 0  20 0.0    0 0.0    0 0.0  1 |  0 0   6 0.0    0 0.0    0 0.0  1 |  0 0  15 0.0    0 0.0   30 0.0  1
  0 1   2 0.0    2 1.0    3 1.0  0 |  0 0   7 0.4    3 0.5    2 1.0  0 |  0 0  40 0.8   60 0.0   30 0.0  0
 """
 

@@ -108,21 +108,18 @@ def fit(f: Features, label: np.ndarray, steps: int = 800, rate: float = 0.1, dec
     mean, spread = (f.dense.mean(axis=0), f.dense.std(axis=0) + 1e-3) if n else (np.zeros(d), np.ones(d))
     share = (label.sum() + 0.5) / (n + 1)
     m = Machine(float(np.log(share / (1 - share))), np.zeros(size), rng.normal(0, 0.05, (size, RANK)), mean, spread)
-    doc, feature, x = m.expand(f)
-    order = np.argsort(doc, kind="stable")
-    doc, feature, x = doc[order], feature[order], x[order]
-    ends = np.concatenate(([0], np.cumsum(np.bincount(doc, minlength=n)))) if n else np.zeros(1, int)
+    ends = np.concatenate(([0], np.cumsum(f.counts)))
     seen_w, seen_v, seen_b = np.full(size, 1e-2), np.full((size, RANK), 1e-2), 1e-2
     for _ in range(-(-steps // max(1, n // batch)) if n else 0):
         for rows in np.array_split(rng.permutation(n), max(1, n // batch)):
             at = np.concatenate([np.arange(ends[r], ends[r + 1]) for r in rows])
-            own = np.repeat(np.arange(len(rows)), ends[rows + 1] - ends[rows])
-            raw, total = m.raw(own, feature[at], x[at], len(rows))
+            own, feature, x = m.expand(Features(f.counts[rows], f.bucket[at], f.value[at], f.dense[rows]))
+            raw, total = m.raw(own, feature, x, len(rows))
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - label[rows]) / len(rows)
-            used, place = np.unique(feature[at], return_inverse=True)
-            step = error[own] * x[at]
+            used, place = np.unique(feature, return_inverse=True)
+            step = error[own] * x
             grad_w = np.bincount(place, step, len(used)) + decay * m.weight[used]
-            pull = step[:, None] * (total[own] - m.vector[feature[at]] * x[at][:, None])
+            pull = step[:, None] * (total[own] - m.vector[feature] * x[:, None])
             grad_v = np.column_stack([np.bincount(place, p, len(used)) for p in pull.T]) + decay * m.vector[used]
             seen_w[used] += grad_w**2
             seen_v[used] += grad_v**2
@@ -151,10 +148,12 @@ def train(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str =
             cut = np.cumsum(f.counts)[:-1]
             yield pd.DataFrame({"id": b["labelled"], "label": b["label"], "bucket": np.split(f.bucket.astype(np.int32), cut), "value": np.split(f.value.astype(np.float32), cut), "dense": list(f.dense)})
 
-    got = rows.mapInPandas(take, "id long, label double, bucket array<int>, value array<float>, dense array<double>").toPandas().sort_values("id", kind="stable")
-    if got.empty:
+    taken = rows.mapInPandas(take, "id long, label double, bucket array<int>, value array<float>, dense array<double>")
+    got = taken.repartition(1).sortWithinPartitions("id", "label").toArrow()
+    if not len(got):
         return fit(features([], np.zeros(0)), np.zeros(0))
-    f = Features(got["bucket"].map(len).to_numpy(), np.concatenate(got["bucket"].to_list()).astype(np.int64), np.concatenate(got["value"].to_list()).astype(float), np.stack(got["dense"].to_list()))
+    bucket, value, dense = (got[c].combine_chunks() for c in ("bucket", "value", "dense"))
+    f = Features(bucket.value_lengths().to_numpy(), bucket.flatten().to_numpy(), value.flatten().to_numpy(), dense.flatten().to_numpy().reshape(len(got), -1))
     return fit(f, got["label"].to_numpy())
 
 
