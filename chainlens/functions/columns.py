@@ -147,6 +147,7 @@ def time_range(time_col: str, start, end, month_col: str | None = "block_month")
     The month predicate lets Parquet partition pruning skip whole months; the time
     predicate alone prunes nothing.
     """
+    start, end = (dt.datetime.fromisoformat(v) if isinstance(v, str) else v for v in (start, end))
     cond = (F.col(time_col) >= as_timestamp(start)) & (F.col(time_col) < as_timestamp(end))
     if month_col:
         first = as_date(start).replace(day=1)

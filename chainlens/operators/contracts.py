@@ -9,8 +9,9 @@ version) instead of a window sort over every version.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import as_date, hex_digits, hex_to_double, hex_to_long, utc_date
@@ -90,36 +91,44 @@ def token_contracts(contracts: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- ABI registration
 
 
-_BODY_SCHEMA = "struct<status:string,message:string,result:string>"
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _alone(text: Column) -> Column:
+    """JSON text as the only item of a variant array; null, or more items, if anything follows the value."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def _verified_abi(body: Column) -> Column:
+    """The ABI text of a response body, or null when the body is unusable."""
+
+    def result(v: Column) -> Column:
+        texts = [F.schema_of_variant(F.try_variant_get(v, f"$[0].{name}", "variant")) == "STRING" for name in ("status", "result")]
+        ok = F.try_variant_get(v, "$[1]", "variant").isNull() & texts[0] & texts[1] & (F.try_variant_get(v, "$[0].status", "string") == "1")
+        return F.when(ok, F.try_variant_get(v, "$[0].result", "string"))
+
+    def is_array(v: Column) -> Column:
+        return F.try_variant_get(v, "$[1]", "variant").isNull() & F.try_variant_get(v, "$[0]", "array<variant>").isNotNull()
+
+    return _with(_with(_alone(body), result), lambda abi: F.when(_with(_alone(abi), is_array), abi))
 
 
 def register_contracts(abi_responses: DataFrame, new: DataFrame | None = None) -> DataFrame:
     """The ABI of each address from the lookup service's responses.
 
     The latest response per address wins, and on equal times a verified one. A
-    response is verified when its body is JSON with status ``"1"`` and a result that
-    parses as a JSON array; the ABI is then that text exactly, otherwise ``''``.
+    response is verified when its body is JSON with the text ``"1"`` as status and, as
+    result, a text that parses as a JSON array; the ABI is then that text exactly,
+    otherwise ``''``. Anything after the body or the array makes it unusable.
     With ``new`` (addresses met in a batch), only those addresses are returned.
     """
-    body = F.from_json("body", _BODY_SCHEMA)
-    rows = abi_responses.select(
-        hex_digits("address").alias("address"),
-        F.col("fetched_at"),
-        body["status"].alias("status"),
-        body["result"].alias("result"),
-    )
-    verified = (
-        F.coalesce(F.col("status") == "1", F.lit(False))
-        & F.json_array_length("result").isNotNull()
-    )
-    rows = rows.select(
-        "address",
-        "fetched_at",
-        verified.alias("verified"),
-        F.when(verified, F.col("result")).otherwise(F.lit("")).alias("abi"),
-    )
+    rows = abi_responses.select(hex_digits("address").alias("address"), "fetched_at", "body")
     if new is not None:
         rows = rows.join(new.select("address").distinct(), "address", "left_semi")
+    rows = rows.select("address", "fetched_at", _verified_abi(F.col("body")).alias("abi"))
+    rows = rows.select("address", "fetched_at", F.coalesce("abi", F.lit("")).alias("abi"), F.col("abi").isNotNull().alias("verified"))
     best = F.max_by(F.struct("abi", "verified"), F.struct("fetched_at", "verified"))
     return rows.groupBy("address").agg(best.alias("r")).select(
         "address", F.col("r.abi").alias("abi"), F.col("r.verified").alias("verified")
@@ -135,15 +144,15 @@ def _abi_string_stages(df: DataFrame, hex_col: str, out: str) -> DataFrame:
     Each step is its own projection over plain columns, so no hex parsing is
     repeated inside another and every step stays in generated code.
     """
-    limit = F.lit(1 << 24)
     h = F.col(hex_col)
+    most = F.length(h) / 2  # no offset or length beyond the text can be right
     staged = df.withColumn("__off", hex_to_long(F.substring(h, 1, 64)))
     staged = staged.withColumn(
-        "__start", F.when((F.col("__off") < limit) & (F.col("__off") % 32 == 0), F.col("__off") * 2 + 1)
+        "__start", F.when(F.col("__off") < most, F.col("__off") * 2 + 1)
     )
     staged = staged.withColumn("__n", hex_to_long(F.substring(h, F.col("__start"), 64)))
     body_start = F.col("__start") + 64
-    n = F.when(F.col("__n") < limit, F.col("__n"))
+    n = F.when(F.col("__n") < most, F.col("__n"))
     fits = (body_start - 1 + n * 2) <= F.length(h)
     text = F.try_validate_utf8(F.unhex(F.substring(h, body_start, n * 2)).cast("string"))
     return staged.withColumn(out, F.when(h.rlike("^[0-9a-f]*$") & fits, text)).drop("__off", "__start", "__n")
@@ -226,17 +235,23 @@ def update_contract_activity(contracts: DataFrame, outcomes: DataFrame) -> DataF
 
 
 def discover_contracts(
-    txs: DataFrame, logs: DataFrame, contracts: DataFrame, standard_only: DataFrame | None = None
+    txs: DataFrame, logs: DataFrame, contracts: DataFrame, include_standard: bool = False
 ) -> DataFrame:
     """Addresses met in a batch that need their own ABI and are not in the dimension yet.
 
     ``txs`` and ``logs`` carry ``needs_abi`` flags from the decoder's signature match:
-    calls and logs fully served by the standard signatures need no ABI of their own.
+    calls and logs fully served by the standard signatures need no ABI of their own,
+    so their contracts are left out unless ``include_standard`` asks for every contract
+    with a decoded call or log, as token reports by symbol need.
     The first UTC day each address was seen comes along.
     """
+    tx_wanted, log_wanted = F.col("needs_abi"), F.col("needs_abi")
+    if include_standard:
+        tx_wanted = tx_wanted | ((F.col("method") != "") & (F.col("to_address") != ""))
+        log_wanted = log_wanted | (F.col("event") != "")
     seen = (
-        txs.where(F.col("needs_abi")).select(F.col("to_address").alias("address"), "block_time")
-        .unionByName(logs.where(F.col("needs_abi")).select("address", "block_time"))
+        txs.where(tx_wanted).select(F.col("to_address").alias("address"), "block_time")
+        .unionByName(logs.where(log_wanted).select("address", "block_time"))
     )
     first = seen.groupBy("address").agg(F.min(utc_date("block_time")).alias("first_seen"))
     known = contracts.select("address").distinct()

@@ -49,12 +49,13 @@ def next_at_or_after(left: DataFrame, right: DataFrame, payload: list[str] | Non
     rside = right.select("n", *[F.col(p).alias(f"__p_{p}") for p in payload], F.lit(1).alias("__side"))
     tagged = lside.unionByName(rside, allowMissingColumns=True).withColumn("__b", bucket)
 
-    # Left rows sort before right rows of the same value, so the frame from a left row
-    # onward holds every right value at or after it within its range.
+    # From the highest value down, right rows before left rows of the same value, so the
+    # frame up to a left row holds every right value at or after it within its range,
+    # and the minimum is carried from row to row.
     w = (
         Window.partitionBy("__b")
-        .orderBy(F.col("n"), F.col("__side"))
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col("n").desc(), F.col("__side").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     found = tagged.withColumn("__m", F.min(F.when(F.col("__side") == 1, match)).over(w)).where(
         F.col("__side") == 0

@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainlens.functions.columns import hex_to_long, month_start
+from chainlens.functions.columns import hex_to_long, month_start, utc_date
 from chainlens.operators import contracts as C
 from chainlens.operators import decode as D
 from chainlens.operators.contracts import NEVER
@@ -117,7 +117,12 @@ def ingest_block_range(
     ).unionByName(again_txs)
     dec_logs = first_logs.join(fresh_keys, "address", "left_anti").unionByName(again_logs)
 
-    outcomes = C.decoding_outcomes(dec_txs, dec_logs)
+    # The decoder's own outcomes: standard and bare calls have none, undecodable known events are errors.
+    outcomes = (
+        dec_txs.select(F.col("to_address").alias("address"), "outcome", utc_date("block_time").alias("day"))
+        .unionByName(dec_logs.select("address", "outcome", utc_date("block_time").alias("day")))
+        .where(F.col("outcome").isNotNull())
+    )
     touched = outcomes.select("address").distinct().unionByName(fresh_keys).distinct()
     dimension = current.select(*C.CONTRACT_COLUMNS[:-1]).unionByName(fresh.select(*C.CONTRACT_COLUMNS[:-1]))
     dimension = dimension.withColumn("version", F.lit(0).cast("long"))

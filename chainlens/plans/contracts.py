@@ -66,17 +66,26 @@ def update_contract_activity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Cancellation rows for the listed rejections, appended to a transactions table."""
+    """Cancellation rows for the listed rejections, appended to the stored transactions.
+
+    The folder's own table is only read: it is stored once more, and the cancellations go there.
+    """
     t = Tables(spark, root)
-    rows = R.reject_transactions(t.chain_txs, t.tx_rejections)
     path = work_folder(spark, "transactions")
+    sinks.append_facts(t.chain_txs, path, sinks.CHAIN_SORT_KEYS["transactions"])
+    return reject_stored(sinks.read_facts(spark, path), t.tx_rejections, path).select(*REJECTION_COLUMNS)
+
+
+def reject_stored(stored: DataFrame, rejected: DataFrame, path: str) -> DataFrame:
+    """Append cancellation rows to the transactions stored at ``path``; a second run finds nothing to cancel."""
+    rows = R.reject_transactions(stored, rejected).checkpoint()
     sinks.append_facts(rows, path, sinks.CHAIN_SORT_KEYS["transactions"])
-    return sinks.read_facts(spark, path).select(*REJECTION_COLUMNS)
+    return rows
 
 
 def collapse_signed(spark: SparkSession, root: str) -> DataFrame:
     """Current state of the signed transactions table."""
-    rows = R.collapse_transactions(Tables(spark, root).chain_txs)
+    rows = R.collapse_transactions(Tables(spark, root).chain_txs.select(*COLLAPSED_COLUMNS))
     return rows.select(*COLLAPSED_COLUMNS)
 
 

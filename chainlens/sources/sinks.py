@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chainlens.functions.columns import month_start
+from chainlens.sources.tables import stored_or_none
 
 # Sort keys of the stored fact tables within each month partition.
 CHAIN_SORT_KEYS = {
@@ -44,6 +45,7 @@ CHAIN_SORT_KEYS = {
 
 COMMITS = "_commits"
 VERSIONS = "_versions"
+EMPTY = "_empty"
 NULL_MARKER = "\\N"
 
 
@@ -108,14 +110,14 @@ def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of one batch-loaded table that belong to committed attempts only."""
+    """Rows of one batch-loaded table that belong to committed attempts only.
+
+    None before the first batch; a table that had no rows in any batch is empty.
+    """
     path = os.path.join(root, name)
-    try:
-        rows = spark.read.option("basePath", path).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    rows = stored_or_none(spark, path)
+    if rows is None:
+        return stored_or_none(spark, os.path.join(path, EMPTY))
     rows = rows.withColumn("batch_id", F.col("batch_id").cast("string"))
     ok = committed_attempts(spark, root)
     return rows.join(ok, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
@@ -139,6 +141,8 @@ def commit_block_batch(
         return False
     attempt = uuid.uuid4().hex
     for name, df in tables.items():
+        # Keeps the columns for readers while the table has no rows.
+        df.limit(0).write.mode("ignore").parquet(os.path.join(root, name, EMPTY))
         (
             df.withColumn("batch_id", F.lit(batch_id))
             .withColumn("attempt", F.lit(attempt))
@@ -227,6 +231,9 @@ def _csv_column(field: T.StructField):
         return F.lower(F.hex(c)).alias(field.name)
     if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
         return F.to_json(c).alias(field.name)
+    if isinstance(field.dataType, T.StringType):
+        # A text that looks like the null marker gets one more backslash.
+        return F.regexp_replace(c, r"^(\\+N)$", r"\\$1").alias(field.name)
     if isinstance(field.dataType, T.DoubleType):
         # Shortest text that reads back as the same double.
         return c.cast("string").alias(field.name)
@@ -260,7 +267,7 @@ def load_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
         elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
             cols.append(F.from_json(c, f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(F.make_valid_utf8(c).alias(f.name))
+            cols.append(F.regexp_replace(F.make_valid_utf8(c), r"^\\(\\+N)$", "$1").alias(f.name))
         else:
             cols.append(c)
     return raw.select(*cols)
@@ -271,16 +278,22 @@ def load_staging_csv(spark: SparkSession, path: str, schema: T.StructType) -> Da
 ROLLUP_MONTH = "rollup_month"
 
 
-def write_rollup_months(rollup: DataFrame, path: str, month: Column, replace: bool) -> None:
+def write_rollup_months(
+    rollup: DataFrame, path: str, month: Column, replace: bool, months: list[dt.date] | None = None
+) -> None:
     """Store rollup rows partitioned by month.
 
     With ``replace`` the write overwrites only the month partitions present in
-    ``rollup`` (dynamic partition overwrite) and leaves every other month as it
-    was; a rerun with the same rows therefore changes nothing. Otherwise the rows
-    are appended.
+    ``rollup`` and those listed in ``months`` (dynamic partition overwrite) and leaves every
+    other month as it was; a rerun with the same rows therefore changes nothing. Otherwise
+    the rows are appended. Each listed month gets a row of nulls, which readers skip, so a
+    month without rows replaces what it held. Large months are split over several tasks.
     """
     rows = rollup.withColumn(ROLLUP_MONTH, month)
-    writer = rows.repartition(ROLLUP_MONTH).write.partitionBy(ROLLUP_MONTH)
+    if months:
+        blank = rollup.sparkSession.createDataFrame([(m,) for m in months], f"{ROLLUP_MONTH} date")
+        rows = rows.unionByName(blank, allowMissingColumns=True)
+    writer = rows.hint("rebalance", ROLLUP_MONTH).write.partitionBy(ROLLUP_MONTH)
     if replace:
         writer = writer.option("partitionOverwriteMode", "dynamic").mode("overwrite")
     else:
@@ -290,6 +303,7 @@ def write_rollup_months(rollup: DataFrame, path: str, month: Column, replace: bo
 
 def read_rollup_months(spark: SparkSession, path: str) -> DataFrame:
     """A rollup stored with ``write_rollup_months``; ``rollup_month`` comes back as a date."""
-    return spark.read.option("basePath", path).parquet(path).withColumn(
+    rows = spark.read.option("basePath", path).parquet(path)
+    return rows.dropna("all", subset=[c for c in rows.columns if c != ROLLUP_MONTH]).withColumn(
         ROLLUP_MONTH, F.col(ROLLUP_MONTH).cast("date")
     )

@@ -29,7 +29,9 @@ from pyspark.sql.streaming import StreamingQuery
 from chainlens.operators import contracts as C
 from chainlens.operators import coverage as G
 from chainlens.operators import ingest as I
+from chainlens.session import checkpoint_root
 from chainlens.sources import sinks
+from chainlens.sources.tables import stored_or_none
 
 BATCHES = "batches"
 CONTRACTS = "contracts"
@@ -38,13 +40,8 @@ CHAIN_TABLES = ("blocks", "transactions", "logs")
 
 
 def _appended_contracts(spark, root: str) -> DataFrame | None:
-    path = os.path.join(root, CONTRACTS)
-    try:
-        return spark.read.option("basePath", path).parquet(path).drop("batch_id")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    rows = stored_or_none(spark, os.path.join(root, CONTRACTS))
+    return None if rows is None else rows.drop("batch_id")
 
 
 def contract_versions(spark, root: str, initial: DataFrame) -> DataFrame:
@@ -109,7 +106,10 @@ def ingest_batch(
         return
     raw = transport.fetch(spark, span[0], span[1])
     dimension = current_contracts(spark, root, contracts)
-    batch = I.RawBatch(raw.blocks, raw.receipts, raw.logs, abi_responses, call_results)
+    # Every later step reads the fetched rows; kept, each block is asked for once.
+    checkpoint_root(spark)
+    fetched = [df.checkpoint() for df in (raw.blocks, raw.receipts, raw.logs)]
+    batch = I.RawBatch(*fetched, abi_responses, call_results)
     tables = I.ingest_block_range(batch, dimension)
     sinks.commit_block_batch(
         spark, {k: tables[k] for k in CHAIN_TABLES}, os.path.join(root, BATCHES), batch_id=f"stream-{batch_id}"

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chainlens.operators import rollups as R
 from chainlens.sources import sinks
+from chainlens.sources.tables import stored_or_none
 
 DELTAS = "deltas"
 BASE = "base"
@@ -48,13 +49,7 @@ def _base_path(root: str, name: str) -> str:
 
 
 def _read_deltas(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    path = _delta_path(root, name)
-    try:
-        return spark.read.option("basePath", path).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    return stored_or_none(spark, _delta_path(root, name))
 
 
 def _parts(spark: SparkSession, root: str, name: str, upto: int | None = None) -> list[DataFrame]:
@@ -98,7 +93,11 @@ def apply_batch(
     rows = batch.persist()
     try:
         for spec in specs:
-            delta = R.build_rollup(spec, rows).withColumn(BATCH, F.lit(batch_id).cast("long"))
+            delta = R.build_rollup(spec, rows)
+            if sinks.current_version(spark, _base_path(root, spec.name)) is None:
+                # An empty base keeps the columns for readers until the rollup has rows.
+                sinks.replace_table(delta.limit(0), _base_path(root, spec.name), through=-1)
+            delta = delta.withColumn(BATCH, F.lit(batch_id).cast("long"))
             (
                 delta.write.partitionBy(BATCH)
                 .option("partitionOverwriteMode", "dynamic")

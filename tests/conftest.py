@@ -12,13 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_dir() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_folder(name: str) -> str:
-    return os.path.join(data_dir(), name)
+from table_folders import table_folder
 
 
 @pytest.fixture(scope="session")

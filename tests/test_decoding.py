@@ -206,7 +206,7 @@ def test_signature_catalog_keeps_latest_abi_and_standard_rows(spark, contracts):
 def test_catalog_of_touched_contracts_decodes_like_the_full_catalog(spark, folder):
     from chainlens.operators.contracts import latest_contracts
     from chainlens.plans._common import Tables
-    from conftest import table_folder
+    from table_folders import table_folder
 
     t = Tables(spark, table_folder(folder))
     current = latest_contracts(t.contract_versions)

@@ -52,7 +52,7 @@ REPORTS = [
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
-    from conftest import table_folder
+    from table_folders import table_folder
 
     return table_folder(request.param)
 
