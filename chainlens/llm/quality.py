@@ -161,6 +161,9 @@ def quality(machine: Machine, text: Column, metadata: Column) -> Column:
     """The score of a text, 0 to 1, higher for better; null counts as empty."""
 
     def of(texts: pd.Series, known: pd.Series) -> pd.Series:
-        return pd.Series(machine.score(features(as_bytes(texts), known.to_numpy())), dtype="float64")
+        # A part of about a megabyte at a time, as the vectors of all its words take many times its size.
+        part, metadata = as_bytes(texts), known.to_numpy()
+        scores = [machine.score(features(part[a:b], metadata[a:b])) for a, b in chunks(part)]
+        return pd.Series(np.concatenate([np.zeros(0), *scores]), dtype="float64")
 
     return F.pandas_udf(of, "double")(text, metadata.cast("double"))
