@@ -2,16 +2,15 @@
 
 All of these reduce to one distributed primitive, ``next_at_or_after``: for each
 number on the left, the smallest number on the right that is not below it (an as-of
-join). Both sides are cut into at most ``MAX_BUCKETS`` ranges of block numbers; a
-window sorted within each range answers most rows, and the rest take the first
-right-hand value of a later range from a table of at most ``MAX_BUCKETS`` rows,
-which is broadcast. Since block numbers are distinct, a range holds at most its
-width of rows per side, so no task sorts more than one range.
+join). Both sides are cut into ranges of 65,536 block numbers; a window sorted within
+each range answers most rows, and the rest take the first right-hand value of a later
+range from a table with one row for each range in use. The ranges are the same
+whatever the lowest and highest number, so a stray number only adds a range of its own.
 
 Runs are found from their ends: ``n`` starts a run when ``n - 1`` is not stored and
 ends one when ``n + 1`` is not stored (one aggregation). Starts and ends alternate,
 so each start pairs with the next end, and each gap runs from one end + 1 to the
-next start - 1.
+next start - 1. Known intervals are merged with the runs by their ends alone.
 """
 
 from __future__ import annotations
@@ -21,16 +20,8 @@ from pyspark.sql import functions as F
 
 from chainlens.session import checkpoint_root
 
-MAX_BUCKETS = 4096
-
-
-def _bucket_width(left: DataFrame, right: DataFrame) -> tuple[int, int]:
-    """Lowest value and range width so that the values fall into at most MAX_BUCKETS ranges."""
-    both = left.select("n").unionByName(right.select("n"))
-    lo, hi = both.agg(F.min("n"), F.max("n")).first()
-    if lo is None:
-        return 0, 1
-    return lo, max(1, -(-(hi - lo + 1) // MAX_BUCKETS))
+# Numbers that share all but their last 16 bits are sorted together.
+RANGE_BITS = 16
 
 
 def next_at_or_after(left: DataFrame, right: DataFrame, payload: list[str] | None = None) -> DataFrame:
@@ -40,14 +31,12 @@ def next_at_or_after(left: DataFrame, right: DataFrame, payload: list[str] | Non
     ``payload`` column of ``right`` taken from the matched row.
     """
     payload = payload or []
-    spark = left.sparkSession
-    lo, width = _bucket_width(left, right)
-    bucket = F.floor((F.col("n") - F.lit(lo)) / F.lit(width)).cast("long").alias("__b")
     match = F.struct(F.col("n").alias("v"), *[F.col(f"__p_{p}").alias(p) for p in payload])
 
     lside = left.select("*", F.lit(0).alias("__side"))
     rside = right.select("n", *[F.col(p).alias(f"__p_{p}") for p in payload], F.lit(1).alias("__side"))
-    tagged = lside.unionByName(rside, allowMissingColumns=True).withColumn("__b", bucket)
+    tagged = lside.unionByName(rside, allowMissingColumns=True).withColumn("__b", F.shiftright("n", RANGE_BITS))
+    right_match = F.when(F.col("__side") == 1, match)
 
     # From the highest value down, right rows before left rows of the same value, so the
     # frame up to a left row holds every right value at or after it within its range,
@@ -57,38 +46,48 @@ def next_at_or_after(left: DataFrame, right: DataFrame, payload: list[str] | Non
         .orderBy(F.col("n").desc(), F.col("__side").desc())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    found = tagged.withColumn("__m", F.min(F.when(F.col("__side") == 1, match)).over(w)).where(
-        F.col("__side") == 0
-    )
+    found = tagged.withColumn("__m", F.min(right_match).over(w)).where(F.col("__side") == 0)
 
-    # One row per range (at most MAX_BUCKETS): the first right-hand value of any later range.
-    firsts = rside.withColumn("__b", bucket).groupBy("__b").agg(F.min(match).alias("__first"))
-    dense = spark.range(0, MAX_BUCKETS + 1).select(F.col("id").alias("__b"))
+    # One row for each range in use: the first right-hand value of any later range.
+    firsts = tagged.groupBy("__b").agg(F.min(right_match).alias("__first"))
     later = Window.orderBy(F.col("__b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    fallback = dense.join(firsts, "__b", "left").select(
-        "__b", F.min("__first").over(later).alias("__later")
-    )
-    joined = found.join(F.broadcast(fallback), "__b", "left")
+    fallback = firsts.select("__b", F.min("__first").over(later).alias("__later"))
+    joined = found.join(fallback, "__b", "left")
     m = F.coalesce(F.col("__m"), F.col("__later"))
     return joined.select(
         *left.columns, m["v"].alias("next"), *[m[p].alias(p) for p in payload]
     )
 
 
-def stored_numbers(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """Stored block numbers (any row, sign or hash) as column ``n``; repeats kept.
+def stored_numbers(blocks: DataFrame) -> DataFrame:
+    """Stored block numbers (any row, sign or hash) as column ``n``; repeats kept."""
+    return blocks.select(F.col("number").alias("n"))
 
-    Known intervals ``(low, high)`` add their numbers.
-    """
-    nums = blocks.select(F.col("number").alias("n"))
-    if known is not None:
-        nums = nums.unionByName(known.select(F.explode(F.sequence("low", "high")).alias("n")))
-    return nums
 
+def merge_intervals(intervals: DataFrame) -> DataFrame:
+    """Closed ranges ``(low, high)`` merged where they overlap or touch; rows with ``low`` above ``high`` are empty.
 
-def distinct_numbers(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The set of stored block numbers as column ``n``."""
-    return stored_numbers(blocks, known).distinct()
+    Each range counts one from its low and one less after its high. A merged range starts
+    where the running count leaves 0 and ends before it is 0 again. The count is summed
+    within ranges of numbers first, so that no task sees every end.
+    """
+    checkpoint_root(intervals.sparkSession)
+    filled = intervals.where(F.col("low") <= F.col("high"))
+    steps = filled.select(F.col("low").alias("n"), F.lit(1).alias("step")).unionByName(
+        filled.select((F.col("high") + 1).alias("n"), F.lit(-1).alias("step"))
+    )
+    steps = steps.groupBy("n").agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+    steps = steps.withColumn("part", F.shiftright("n", RANGE_BITS))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = steps.groupBy("part").agg(F.sum("step").alias("sum"))
+    open_before = sums.select("part", F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("open"))
+    within = Window.partitionBy("part").orderBy("n").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = steps.withColumn("count", F.sum("step").over(within)).join(open_before, "part")
+    count = F.col("open") + F.col("count")
+    ends = counted.select("n", "step", count.alias("count")).where((F.col("count") == 0) | (F.col("count") == F.col("step")))
+    ends = ends.checkpoint()  # two rows per merged range, read twice below
+    starts, stops = ends.where(F.col("count") != 0).select("n"), ends.where(F.col("count") == 0).select((F.col("n") - 1).alias("n"))
+    return next_at_or_after(starts, stops).select(F.col("n").alias("low"), F.col("next").alias("high"))
 
 
 def _starts_and_ends(nums: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -124,13 +123,16 @@ def block_intervals(blocks: DataFrame, known: DataFrame | None = None) -> DataFr
 
     ``known`` intervals are merged in with set semantics.
     """
-    starts, ends = _starts_and_ends(stored_numbers(blocks, known))
-    return next_at_or_after(starts, ends).select(F.col("n").alias("low"), F.col("next").alias("high"))
+    starts, ends = _starts_and_ends(stored_numbers(blocks))
+    runs = next_at_or_after(starts, ends).select(F.col("n").alias("low"), F.col("next").alias("high"))
+    return runs if known is None else merge_intervals(runs.unionByName(known.select("low", "high")))
 
 
 def block_gaps(blocks: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Missing closed ranges between neighbouring runs; nothing before the first or after the last."""
-    starts, ends = _starts_and_ends(stored_numbers(blocks, known))
+    if known is not None:
+        return gaps_of_intervals(block_intervals(blocks, known))
+    starts, ends = _starts_and_ends(stored_numbers(blocks))
     gap_lows = ends.select((F.col("n") + 1).alias("n"))
     gap_highs = starts.select((F.col("n") - 1).alias("n"))
     return (

@@ -116,6 +116,18 @@ def test_nearest_right_value(spark):
     assert sorted((r["n"], r["next"]) for r in got) == sorted((n, min(x for x in right if x >= n)) for n in left)
 
 
+def test_known_intervals_and_a_stray_number(spark):
+    stored, far = [1, 2, 2, 3, 10, 70_000, 1 << 50], 20_000_000
+    blocks = spark.createDataFrame([(n,) for n in stored], "number long")
+    known = spark.createDataFrame([(4, 6), (5, 5), (5, 8), (9, 9), (100, 60_000), (60_001, 69_999), (200, 300), (200, 300), (100_000, far), (7, 5), (None, 3)], "low long, high long")
+    runs = [(1, 10), (100, 70_000), (100_000, far), (1 << 50, 1 << 50)]
+    gaps = [(a[1] + 1, b[0] - 1) for a, b in zip(runs, runs[1:])]
+    assert sorted(tuple(r) for r in G.block_intervals(blocks, known).collect()) == runs
+    assert sorted(tuple(r) for r in G.block_gaps(blocks, known).collect()) == gaps
+    assert sorted(tuple(r) for r in G.block_intervals(blocks).collect()) == [(1, 3), (10, 10), (70_000, 70_000), (1 << 50, 1 << 50)]
+    assert G.block_intervals(blocks.limit(0), known.limit(0)).count() == 0
+
+
 def test_discovery_with_standard_contracts(spark):
     day = dt.datetime(2022, 1, 2)
     txs = spark.createDataFrame([("a", "transfer", False, day), ("b", "UNKNOWN", True, day), ("", "", False, day), ("k", "x", True, day)], "to_address string, method string, needs_abi boolean, block_time timestamp")
