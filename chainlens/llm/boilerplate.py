@@ -34,7 +34,7 @@ def html_lines(html: Column) -> Column:
 
 def _lines(text: Column) -> Column:
     """Lines without outer white space and without empty ones."""
-    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
+    trimmed = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(" \t\n\x0b\f\r")))
     return F.filter(trimmed, lambda x: x != "")
 
 
