@@ -18,6 +18,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SCHEDULES = ((1.25, 1.0, 0.75), (1.0, 1.0), (0.5, 1.0, 1.5))
 #: Times that a document may be repeated at most.
 EPOCHS = 3
+#: A document is large if it holds more than this part of its source's tokens; a source has at most 500.
+LARGE = 1 / 500
 
 
 def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, epochs: int = EPOCHS) -> DataFrame:
@@ -41,6 +43,35 @@ def source_targets(totals: DataFrame, weights: Sequence[float] = WEIGHTS, epochs
     return levels.select("group", "total", "nth", F.when(F.col("stopped"), F.col("limit")).otherwise(F.col("weight") * level).alias("target"))
 
 
+def last_readings(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """``targets`` with ``full``, ``rest``, ``chosen`` and ``quota``: how each source comes near its target.
+
+    All documents of a source are read ``full`` times; ``rest`` tokens remain. ``chosen`` names by
+    their ``order`` the large documents of ``sizes(group, size, order)`` read once more. They are gone
+    through from the largest down, and one is taken if that brings the tokens taken nearer to
+    the same share of those seen, so each makes up for what larger ones left over. The
+    small documents then give ``quota`` tokens.
+    """
+    full = F.coalesce(F.floor(F.col("target") / F.nullif(F.col("total"), F.lit(0))), F.lit(0))
+    targets = targets.withColumn("full", full).withColumn("rest", F.col("target") - F.col("full") * F.col("total"))
+    limits = targets.select(F.col("group").alias("of"), "total")
+    large = sizes.join(sized_broadcast(limits, limits.count()), F.col("group").eqNullSafe(F.col("of"))).where(F.col("size") > LARGE * F.col("total"))
+    listed = large.groupBy("of", "order").agg(F.sum("size").cast("double").alias("size")).groupBy("of").agg(F.sort_array(F.collect_list(F.struct("size", "order")), asc=False).alias("large"))
+    none = F.struct(F.lit(0.0).alias("seen"), F.lit(0.0).alias("taken"), F.array().cast("array<bigint>").alias("chosen"))
+
+    def next_(done: Column, x: Column) -> Column:
+        seen = done["seen"] + x["size"]
+        take = done["taken"] + x["size"] / 2 <= seen * F.col("rest") / F.col("total")
+        return F.struct(
+            seen.alias("seen"), (done["taken"] + F.when(take, x["size"]).otherwise(0.0)).alias("taken"),
+            F.when(take, F.array_append(done["chosen"], x["order"])).otherwise(done["chosen"]).alias("chosen"),
+        )
+
+    joined = targets.join(listed, F.col("group").eqNullSafe(F.col("of")), "left").drop("of")
+    done = joined.withColumn("done", F.aggregate(F.coalesce("large", F.array().cast("array<struct<size:double,order:bigint>>")), none, next_))
+    return done.select(*targets.columns, F.col("done.chosen").alias("chosen"), F.greatest(F.col("rest") - F.col("done.taken"), F.lit(0.0)).alias("quota"))
+
+
 def time_of(share: Column, schedule: Sequence[float]) -> Column:
     """When, from 0 to 1, a source has given ``share`` of its tokens.
 
@@ -67,25 +98,35 @@ def curriculum(
 
     ``size`` is the number of tokens of a document, and the weight of a source is met in
     tokens. A source is read in the order of a hash, again and again, until its target is
-    met; ``positions`` (0 to 1, ascending) has a time for each reading in which the
-    document's middle comes before that end, found from the source's schedule. So a
-    document appears at most ``epochs`` times, or not at all if its source has more than its
-    share. Documents without tokens follow their neighbours. Null sources form one
-    source. The same rows give the same times. An empty table gives an empty one.
+    met; the last time only some documents are read, chosen by ``last_readings``.
+    ``positions`` (0 to 1, ascending) has a time for each reading, found from the tokens read
+    before it and the source's schedule. So a document appears at most ``epochs`` times, or not
+    at all if its source has more than its share. Documents without tokens follow their
+    neighbours. Null sources form one source. The same rows give the same times. An
+    empty table gives an empty one.
     """
     docs = replacing(docs.withColumn("_size", size), "source_size", "target", "positions")
     every = [c for c in docs.columns if c != "_size"]
-    placed, totals = with_place(docs, F.col(source), F.col("_size"), F.xxhash64(doc_id, source, "_size"))
-    targets = source_targets(totals, weights, epochs).withColumnRenamed("group", "name").checkpoint()
-    joined = placed.join(sized_broadcast(targets, targets.count()), F.col("group").eqNullSafe(F.col("name")))
+    order = F.xxhash64(doc_id, source, "_size")
+    sizes = docs.select(F.col(source).alias("group"), F.col("_size").alias("size"), order.alias("order")).checkpoint()
+    totals = sizes.groupBy("group").agg(F.sum("size").alias("total"))
+    plan = last_readings(sizes, source_targets(totals, weights, epochs).checkpoint()).checkpoint()
+    rows = plan.agg(F.sum(1 + F.size("chosen"))).first()[0] or 0
+    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in every]).alias("doc"), F.col(source).alias("of"), "_size", order.alias("hash"))
+    planned = packed.join(sized_broadcast(plan, rows), F.col("of").eqNullSafe(F.col("group")))
+    large = F.col("_size") > LARGE * F.col("total")
+    known = planned.select("doc", "of", "_size", "hash", "total", "target", "nth", "full", "rest", "quota", large.alias("large"), F.array_contains("chosen", F.col("hash")).alias("chosen"))
+    placed, _ = with_place(known, F.col("of"), F.col("_size"), F.col("hash"), F.when(F.col("large"), 0).otherwise(F.col("_size")))
+    placed = placed.select("row.*", "place", "part_place")
+    again = F.when(F.col("large"), F.when(F.col("chosen"), F.col("place") / F.col("total"))).when(F.col("part_place") < F.col("quota"), F.col("part_place") / F.col("quota"))
     times = []
     for n in range(epochs):
-        place = F.col("place") + n * F.col("total")
+        read = F.when(F.col("full") > n, F.col("place") + n * F.col("total")).when(F.col("full") == n, n * F.col("total") + again * F.col("rest"))
         time = F.lit(None).cast("double")
         for k, schedule in enumerate(schedules):
-            time = F.when(F.col("nth") % len(schedules) == k, time_of(place / F.col("target"), schedule)).otherwise(time)
-        times.append(F.when(place < F.col("target"), time))
-    return joined.select(*[F.col("row")[c].alias(c) for c in every], F.col("total").alias("source_size"), "target", F.array_compact(F.array(*times)).alias("positions"))
+            time = F.when(F.col("nth") % len(schedules) == k, time_of(read / F.col("target"), schedule)).otherwise(time)
+        times.append(F.when(read.isNotNull(), time))
+    return placed.select("doc.*", F.col("total").alias("source_size"), "target", F.array_compact(F.array(*times)).alias("positions"))
 
 
 def in_training_order(mixed: DataFrame, doc_id: str = "doc_id") -> DataFrame:
