@@ -241,6 +241,25 @@ def advance_progress(progress: DataFrame, blocks: DataFrame) -> DataFrame:
     )
 
 
+def start_progress(blocks: DataFrame, process_id: int = 1) -> DataFrame:
+    """The first saved range of a deployment without progress: the longest run of stored blocks.
+
+    Of equally long runs the lowest counts. Without stored blocks there is no row.
+    """
+    checkpoint_root(blocks.sparkSession)
+    longest = block_intervals(blocks).orderBy((F.col("high") - F.col("low")).desc(), "low").limit(1).checkpoint()
+    wanted = longest.select(F.explode(F.array("low", "high")).alias("n"))  # two numbers
+    times = block_times(blocks.join(F.broadcast(wanted), F.col("number") == F.col("n"), "left_semi")).select("n", "block_time")
+    hi, lo = (times.withColumnsRenamed({"n": end, "block_time": f"{end}_time"}) for end in ("high", "low"))
+    return longest.join(hi, "high", "left").join(lo, "low", "left").select(
+        F.lit(process_id).cast("int").alias("process_id"),
+        F.col("high").alias("hi_block"),
+        F.col("low").alias("low_block"),
+        F.col("high_time").alias("hi_block_time"),
+        F.col("low_time").alias("low_block_time"),
+    )
+
+
 def live_block_numbers(blocks: DataFrame) -> DataFrame:
     """Numbers with a live hash (net status above 0), with that hash and its time."""
     per_hash = blocks.groupBy("number", "hash").agg(

@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 from chainlens.functions.columns import (
     ZERO_ADDRESS,
     as_date,
+    hex_byte_length,
+    hex_digits,
     month_range,
+    param,
     param_num,
     param_str,
     utc_date,
 )
-from chainlens.operators.contracts import token_contracts
+from chainlens.operators.contracts import enrich_token_metadata, latest_contracts, token_contracts
 from chainlens.operators.reports import (
     _for_token,
     daily_token_transfers,
     daily_transfer_events,
     truncate,
 )
+from chainlens.sources.raw import block_stamps
 
 
 def _scale(decimals_col: str = "decimals"):
@@ -233,3 +237,68 @@ def token_top_accounts(src: DataFrame, token, month, decimals: int = 6, k: int =
         F.coalesce("received_count", F.lit(0)).cast("long").alias("received_count"),
         F.coalesce("received_amount", F.lit(0.0)).alias("received_amount"),
     ).orderBy("account")
+
+
+def token_balances(logs: DataFrame) -> DataFrame:
+    """What every account received and sent of each token, and the balance, in raw units.
+
+    A log counts once if it is stored live more often than removed. Only ``Transfer`` events
+    whose third argument is a ``value`` carry an amount. Accounts are lower-case hex
+    digits. The zero address stays, so each token's received and sent have equal totals.
+    """
+    third = param("params", 2)
+    transfers = logs.where((F.col("event") == "Transfer") & (third["name"] == "value")).select(
+        "block_number", "log_index", (-F.col("removed")).alias("live"),
+        F.struct(
+            F.col("address").alias("contract"), hex_digits(param_str("params", 0)).alias("sender"),
+            hex_digits(param_str("params", 1)).alias("recipient"), param_num("params", 2).alias("amount"),
+        ).alias("t"),
+    )
+    once = transfers.groupBy("block_number", "log_index").agg(F.sum("live").alias("live"), F.min("t").alias("t")).where(F.col("live") > 0)
+    none = F.lit(0.0)
+    sides = F.array(
+        F.struct(F.col("t.recipient").alias("account"), F.col("t.amount").alias("received"), none.alias("sent")),
+        F.struct(F.col("t.sender").alias("account"), none.alias("received"), F.col("t.amount").alias("sent")),
+    )
+    moved = once.select(F.col("t.contract").alias("contract"), F.inline(sides))
+    sums = moved.groupBy("contract", "account").agg(F.sum("received").alias("received"), F.sum("sent").alias("sent"))
+    return sums.withColumn("balance", F.col("received") - F.col("sent"))
+
+
+def met_contracts(raw_blocks: DataFrame, raw_logs: DataFrame) -> DataFrame:
+    """``(address, last_seen)``: every address called with a method, or heard from, in the delivered blocks."""
+    stamps = block_stamps(raw_blocks)
+    sent = raw_blocks.select(hex_digits("hash").alias("block_hash"), F.explode("transactions").alias("tx"))
+    called = sent.where(hex_byte_length("tx.input") >= 4).select("block_hash", hex_digits("tx.to_address").alias("address"))
+    heard = raw_logs.where(F.size("topics") > 0).select(hex_digits("block_hash").alias("block_hash"), hex_digits("address").alias("address"))
+    met = called.unionByName(heard).where(F.col("address").isNotNull()).distinct()
+    return met.join(stamps, "block_hash").groupBy("address").agg(F.max(utc_date("block_time")).alias("last_seen"))
+
+
+def token_registry(raw_blocks: DataFrame, raw_logs: DataFrame, call_results: DataFrame, contracts: DataFrame) -> DataFrame:
+    """All tokens with a symbol: the stored ones, and new ones met in the delivered blocks (``is_new``).
+
+    New tokens come with the metadata of their call results, whether or not standard
+    signatures serve all their calls. ``last_seen`` is null for stored tokens.
+    """
+    columns = ["address", "name", "symbol", "decimals", "total_supply"]
+    contracts = contracts.withColumn("address", hex_digits("address"))
+    stored = latest_contracts(contracts).select(*columns, F.lit(False).alias("is_new"), F.lit(None).cast("date").alias("last_seen"))
+    unknown = met_contracts(raw_blocks, raw_logs).join(contracts.select("address"), "address", "left_anti")
+    new = enrich_token_metadata(call_results).join(unknown, "address").select(*columns, F.lit(True).alias("is_new"), "last_seen")
+    return stored.unionByName(new).where(F.col("symbol") != "")
+
+
+def transfers_by_symbol(logs: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Transfer events and scaled amounts per symbol and day, removed logs left out.
+
+    Summed per token and day before the tokens are joined.
+    """
+    live = logs.where((F.col("event") == "Transfer") & ~F.col("removed").eqNullSafe(1))
+    days = live.groupBy("address", utc_date("block_time").alias("evt_date")).agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum(param_num("params", 2)).alias("units")
+    )
+    joined = days.join(tokens.select("address", "symbol", "decimals"), "address")
+    return joined.groupBy("symbol", "evt_date").agg(
+        F.sum("transfers").alias("transfers"), F.sum(F.col("units") / _scale()).alias("amount")
+    )

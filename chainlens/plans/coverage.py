@@ -50,6 +50,13 @@ def advance_progress(spark: SparkSession, root: str) -> DataFrame:
     return sinks.read_current(spark, path)
 
 
+def start_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The first progress record over the stored blocks, written as the progress that later runs advance."""
+    path = work_folder(spark, "progress")
+    sinks.replace_table(G.start_progress(Tables(spark, root).chain_blocks), path)
+    return sinks.read_current(spark, path)
+
+
 def progress_probes(progress: DataFrame) -> DataFrame:
     """Every saved range end, plus 0 (which asks for the highest block)."""
     ends = progress.select(F.col("hi_block").alias("probe")).unionByName(
@@ -112,3 +119,13 @@ SELECT process_id, nh AS hi_block, nl AS low_block,
        CASE WHEN nl != low_block THEN coalesce((SELECT t FROM times WHERE number = nl), low_block_time) ELSE low_block_time END AS low_block_time
 FROM g
 """
+
+START_PROGRESS_SQL = f"""
+WITH {_RUNS},
+h AS (SELECT number, hash, sum(status) AS net, any_value(block_time) AS t FROM chain_blocks GROUP BY number, hash),
+times AS (SELECT number, arg_max(t, (net, hash)) AS t FROM h GROUP BY number),
+longest AS (SELECT low, high FROM runs ORDER BY high - low DESC, low LIMIT 1)
+SELECT 1::INTEGER AS process_id, high AS hi_block, low AS low_block,
+       (SELECT t FROM times WHERE number = high) AS hi_block_time, (SELECT t FROM times WHERE number = low) AS low_block_time
+FROM longest
+"""

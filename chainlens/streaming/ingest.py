@@ -119,7 +119,10 @@ def ingest_batch(
     mine = committed(spark, root, "blocks")
     if mine is not None:
         blocks = blocks.unionByName(mine.select(*I.BLOCK_COLUMNS))
-    sinks.replace_table(G.advance_progress(progress, blocks), os.path.join(root, PROGRESS))
+    if progress.isEmpty():  # a new deployment starts a range and grows it from then on
+        progress = current_progress(spark, root, progress)
+    saved = G.start_progress(blocks) if progress.isEmpty() else G.advance_progress(progress, blocks)
+    sinks.replace_table(saved, os.path.join(root, PROGRESS))
 
 
 def stream_ingest(
