@@ -271,6 +271,24 @@ def test_stream_ingest_batch_replay_changes_nothing(spark, sf001):
     assert seen[0][0] == want
 
 
+def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
+    from chainlens.streaming import ingest as SI
+
+    t = Tables(spark, sf001)
+    transport = PT.table_transport(t)
+    low, _ = transport.bounds()
+    root = _scratch()
+    numbers = spark.range(low, low + 5).withColumnRenamed("id", "number")
+    none = t.saved_progress.limit(0)
+    SI.ingest_batch(
+        numbers, 0, transport, t.abi_responses, t.call_results, t.contract_versions, none, t.chain_blocks.limit(0), root
+    )
+    saved = SI.current_progress(spark, root, none).collect()
+    stored = {r[0] for r in SI.committed(spark, root, "blocks").select("number").collect()}
+    assert len(saved) == 1 and saved[0]["process_id"] == 1
+    assert set(range(saved[0]["low_block"], saved[0]["hi_block"] + 1)) <= stored
+
+
 def test_backfill_takes_older_blocks_below_the_stored_chain(spark, sf001):
     from chainlens.functions.columns import hex_to_long
 
