@@ -115,14 +115,15 @@ def _verified_abi(body: Column) -> Column:
     return _with(_with(_alone(body), result), lambda abi: F.when(_with(_alone(abi), is_array), abi))
 
 
-def register_contracts(abi_responses: DataFrame, new: DataFrame | None = None) -> DataFrame:
+def register_contracts(abi_responses: DataFrame, new: DataFrame | None = None, first: bool = False) -> DataFrame:
     """The ABI of each address from the lookup service's responses.
 
     The latest response per address wins, and on equal times a verified one. A
     response is verified when its body is JSON with the text ``"1"`` as status and, as
     result, a text that parses as a JSON array; the ABI is then that text exactly,
     otherwise ``''``. Anything after the body or the array makes it unusable.
-    With ``new`` (addresses met in a batch), only those addresses are returned.
+    With ``new`` (addresses met in a batch), only those addresses are returned. With
+    ``first``, the earliest response wins instead: what was known at the start.
     """
     rows = abi_responses.select(hex_digits("address").alias("address"), "fetched_at", "body")
     if new is not None:
@@ -130,6 +131,8 @@ def register_contracts(abi_responses: DataFrame, new: DataFrame | None = None) -
     rows = rows.select("address", "fetched_at", _verified_abi(F.col("body")).alias("abi"))
     rows = rows.select("address", "fetched_at", F.coalesce("abi", F.lit("")).alias("abi"), F.col("abi").isNotNull().alias("verified"))
     best = F.max_by(F.struct("abi", "verified"), F.struct("fetched_at", "verified"))
+    if first:
+        best = F.min_by(F.struct("abi", "verified"), F.struct("fetched_at", ~F.col("verified")))
     return rows.groupBy("address").agg(best.alias("r")).select(
         "address", F.col("r.abi").alias("abi"), F.col("r.verified").alias("verified")
     )

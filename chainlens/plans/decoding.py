@@ -61,6 +61,35 @@ def decode_logs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def redecode_verified_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Calls and events that stayed UNKNOWN until their contract's source was verified, decoded again.
+
+    Only facts of contracts verified later are decoded a second time. The corrected
+    transactions and logs and the new ABIs are written as new versions of their tables.
+    """
+    t = Tables(spark, root)
+    checkpoint_root(spark)
+    out = work_folder(spark, "redecoded")
+    old, new = C.register_contracts(t.abi_responses, first=True), C.register_contracts(t.abi_responses).checkpoint()
+    late = new.where("verified").join(old.where("verified"), ["address", "abi"], "left_anti").checkpoint()
+    sinks.replace_table(new, f"{out}/abis")
+    log_key = F.concat_ws("-", "block_number", "log_index")
+    facts = (
+        ("transaction", S.successful_transactions(S.read_transactions(t.raw_blocks), t.raw_receipts), F.col("hash"), "to_address", "method", D.decode_transactions, "txs"),
+        ("log", S.live_logs(S.read_logs(t.raw_logs, t.raw_blocks)), log_key, "address", "event", D.decode_logs, "logs"),
+    )
+    found = []
+    for fact, rows, key, address, name, decode, side in facts:
+        rows = rows.withColumn("row_key", key).checkpoint()
+        before = decode(rows, D.touched_catalog(old, **{side: rows})).checkpoint()
+        unknown = before.where(F.col(name) == "UNKNOWN").join(late.select(F.col("address").alias(address)), address, "left_semi")
+        again = rows.join(unknown.select("row_key"), "row_key", "left_semi")
+        after = decode(again, D.touched_catalog(late, **{side: again})).where(F.col(name) != "UNKNOWN").checkpoint()
+        sinks.replace_table(before.join(after.select("row_key"), "row_key", "left_anti").unionByName(after).drop("row_key"), f"{out}/{fact}s")
+        found.append(after.select(F.lit(fact).alias("fact"), "row_key", F.col(address).alias("address"), F.col(name).alias("name"), "params"))
+    return found[0].unionByName(found[1])
+
+
 def discover_contracts(spark: SparkSession, root: str) -> DataFrame:
     """Addresses met in the raw data that need their own ABI and are not in the dimension."""
     t = Tables(spark, root)
