@@ -41,8 +41,8 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def label_nodes(nodes: DataFrame, links: DataFrame, least: str) -> DataFrame:
-    """``(node, label)``: the smallest ``least`` in the component of each row of ``nodes(node, least)``; nodes are unique."""
+    """``(node, component, label)`` for each row of ``nodes(node, least)``: its component and the smallest ``least`` there; nodes are unique."""
     found = components(links).withColumnRenamed("node", "n")
     joined = nodes.join(found, F.col("node") == F.col("n"), "left").select("node", least, F.coalesce("component", "node").alias("component")).checkpoint()
     labels = joined.groupBy("component").agg(F.min(least).alias("label"))
-    return joined.join(labels, "component").select("node", "label")
+    return joined.join(labels, "component").select("node", "component", "label")

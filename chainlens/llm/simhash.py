@@ -95,6 +95,14 @@ def fingerprint_links(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return by_key(prints.select("node", F.explode(keys).alias("key")), "key").mapInPandas(link, "a long, b long")
 
 
+def _grouped(docs: DataFrame, doc_id: str, text: str, shingle: int, distance: int) -> DataFrame:
+    """``(id, text_hash, node, component, label)``: each document's fingerprint, a fingerprint that names its component, and the smallest id there."""
+    ship_package(docs.sparkSession)
+    marked = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprints(F.col(text), shingle).alias("node")).checkpoint()
+    nodes = marked.groupBy("node").agg(F.min("id").alias("least")).checkpoint()
+    return marked.join(label_nodes(nodes, fingerprint_links(nodes, distance), "least"), "node")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``(id, text_hash, fingerprint, component_id)`` for every document.
 
@@ -103,20 +111,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     if it has no other. Documents of equal fingerprints are compared once. An
     empty table gives an empty one.
     """
-    ship_package(docs.sparkSession)
-    marked = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"), fingerprints(F.col(text), shingle).alias("node")).checkpoint()
-    nodes = marked.groupBy("node").agg(F.min("id").alias("least")).checkpoint()
-    labels = label_nodes(nodes, fingerprint_links(nodes, distance), "least")
-    return marked.join(labels, "node").select("id", "text_hash", F.col("node").alias("fingerprint"), F.col("label").alias("component_id"))
+    found = _grouped(docs, doc_id, text, shingle, distance)
+    return found.select("id", "text_hash", F.col("node").alias("fingerprint"), F.col("label").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """One document of each group of near-duplicates, that of the smallest id, with all its columns.
 
-    Of rows that repeat that id, one of the smallest text hash stays.
+    Null ids come last. Of rows that repeat that id, one of the smallest text hash stays. Groups
+    are told apart by their fingerprints, so missing or repeated ids do not merge them.
     """
-    found = near_duplicates(docs, doc_id, text, shingle, distance)
-    first = found.groupBy(F.col("component_id").alias("c")).agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("kept")).select(F.col("kept.id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    found = _grouped(docs, doc_id, text, shingle, distance)
+    first = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull(), "id", "text_hash")).alias("kept")).select(F.col("kept.id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
     rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("text_hash"))
     same = rows["id"].eqNullSafe(first["kept_id"]) & (rows["text_hash"] == first["kept_hash"])
     return rows.join(first, same, "left_semi").dropDuplicates(["id", "text_hash"]).select("row.*")

@@ -56,6 +56,15 @@ def test_near_duplicate_documents(spark):
     assert simhash.keep_one(df.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids_do_not_merge_groups(spark):
+    rng = random.Random(3)
+    texts = [" ".join(str(rng.random()) for _ in range(40)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[4]), (9, texts[4]), (7, texts[5]), (None, None), (None, "")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {(r["doc_id"], r["text"] or "") for r in kept}
+    assert len(kept) == 7 and got == {(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4]), (7, texts[5]), (None, "")}
+
+
 def test_near_vectors(spark, monkeypatch):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(30, 24))
