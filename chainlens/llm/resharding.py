@@ -15,6 +15,8 @@ from chainlens.llm.text import replacing
 ROW_BYTES = 8
 #: Bytes of text that one task sorts when it numbers the rows of a shard.
 PIECE_BYTES = 64 << 20
+#: Neighbouring rows of a file whose sizes one task adds up.
+BLOCK_ROWS = 4096
 
 
 def least_transfers(sizes: Sequence[float], capacities: Sequence[float]) -> list[tuple[int, int, float]]:
@@ -101,6 +103,49 @@ def file_numbers(docs: DataFrame) -> DataFrame:
     return named.join(sized_broadcast(numbers, len(names)), F.col("_file") == F.col("_name")).drop("_file", "_name")
 
 
+def shard_in_order(docs: DataFrame, shards: int, text: str = "text") -> DataFrame:
+    """Add ``shard`` and ``slot`` so that shard after shard, slot by slot, gives the order in which a table is stored.
+
+    ``docs`` is a table of Parquet files as read, all rows included; its order is that of the
+    file names, shorter ones first, and of the rows in each file. Every shard is one range of that
+    order, of near equal bytes, each end exact up to one row; slots are gapless from 0. Only
+    narrow rows are shuffled, and one row for each file and shard reaches the driver.
+    An empty table gives an empty one.
+    """
+    kept = replacing(docs, "shard", "slot").columns
+    rows = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    size = (F.coalesce(F.octet_length(text), F.lit(0)) + ROW_BYTES).cast("long")
+    sizes = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"), size.alias("size")).withColumn("block", F.expr(f"at div {BLOCK_ROWS}"))
+    blocks = sizes.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).checkpoint()
+    totals = {r["file"]: r for r in blocks.groupBy("file").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")).collect()}
+    files, first_byte, first_row, byte, row = sorted(totals, key=lambda name: (len(name), name)), [], [], 0, 0
+    for name in files:
+        first_byte.append(byte)
+        first_row.append(row)
+        byte, row = byte + totals[name]["bytes"], row + totals[name]["rows"]
+    session = docs.sparkSession
+    starts = session.createDataFrame(list(zip(files, first_byte, first_row)), "file string, first_byte long, first_row long")
+    before = F.coalesce(F.sum("bytes").over(W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    begun = blocks.select("file", "block", before.alias("before")).join(sized_broadcast(starts, len(files)), "file")
+    until = F.sum("size").over(W.partitionBy("file", "block").orderBy("at").rowsBetween(W.unboundedPreceding, 0))
+    placed = sizes.withColumn("until", until).join(begun, ["file", "block"])
+    middle = F.col("first_byte") + F.col("before") + F.col("until") - F.col("size") / 2
+    cuts = placed.groupBy(F.floor(middle * shards / max(byte, 1)).cast("int").alias("shard")).agg(F.min(F.col("first_row") + F.col("at")).alias("first")).orderBy("first").collect()
+    ranges, k = [], 0
+    for name, start in zip(files, first_row):
+        stop = start + totals[name]["rows"]
+        while k + 1 < len(cuts) and cuts[k + 1]["first"] <= start:
+            k += 1
+        for i in range(k, len(cuts)):
+            if cuts[i]["first"] >= stop:
+                break
+            end = cuts[i + 1]["first"] if i + 1 < len(cuts) else row
+            ranges.append((name, max(cuts[i]["first"], start) - start, min(end, stop) - start, cuts[i]["shard"], start - cuts[i]["first"]))
+    held = session.createDataFrame(ranges, "of string, start long, stop long, shard int, ahead long")
+    within = (F.col("file") == F.col("of")) & (F.col("at") >= F.col("start")) & (F.col("at") < F.col("stop"))
+    return rows.join(sized_broadcast(held, len(ranges)), within).select("row.*", "shard", (F.col("at") + F.col("ahead")).alias("slot"))
+
+
 def rewrite_shards(stored: str, target: str, docs: DataFrame, shards: int, tolerance: float = 0.02) -> dict[int, str]:
     """Reshard a table stored as ``stored/shard=N`` folders and write only the shards that change.
 
