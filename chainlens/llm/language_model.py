@@ -21,8 +21,6 @@ CLASSES = OWN_WORDS + ENDINGS + 1
 END = CLASSES - 1
 CONTEXT = 2
 WIDTH = 32
-#: Of so many places in the training texts, the neural model learns from one.
-STRIDE = 16
 #: Places that one task learns from; the tasks' models are averaged.
 PLACES = 2_000_000
 #: Words whose counts go to every executor at most. Counts of the others are joined.
@@ -131,6 +129,13 @@ def _sigmoid(s: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(s, -30, 30)))
 
 
+def _row_sums(at: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """For each number from 0 to ``n`` - 1, the sum of the ``rows`` that ``at`` gives it."""
+    width = rows.shape[1]
+    flat = (at[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(flat, rows.ravel(), n * width).reshape(n, width).astype(np.float32)
+
+
 def contrast(model: LogBilinear, share: np.ndarray, places: np.ndarray, noise: int = 64, batch: int = 1024, rate: float = 0.1, steps: int = 400) -> LogBilinear:
     """Train by noise-contrastive estimation on rows of ``places``: the classes before, then the class.
 
@@ -149,20 +154,18 @@ def contrast(model: LogBilinear, share: np.ndarray, places: np.ndarray, noise: i
 
     for _ in range(-(-steps * batch // max(len(places), 1)) if len(places) else 0):
         for rows in np.array_split(rng.permutation(len(places)), -(-len(places) // batch)):
-            before, true = places[rows, :CONTEXT], places[rows, CONTEXT]
+            batch_places = places[rows].astype(np.int64)
+            before, true = batch_places[:, :CONTEXT], batch_places[:, CONTEXT]
             drawn = rng.choice(CLASSES, noise, p=share)
             r = m.context[before]
             q = (r * m.weight).sum(axis=1)
             up = (_sigmoid((q * m.target[true]).sum(axis=1) + m.bias[true] - log_noise[true]) - 1) / len(rows)
             down = _sigmoid(q @ m.target[drawn].T + m.bias[drawn] - log_noise[drawn]) / len(rows)
             grad_q = up[:, None] * m.target[true] + down @ m.target[drawn]
-            grad_t, grad_b, grad_c = np.zeros_like(m.target), np.zeros_like(m.bias), np.zeros_like(m.context)
-            np.add.at(grad_t, true, up[:, None] * q)
-            np.add.at(grad_t, drawn, down.T @ q)
-            np.add.at(grad_b, true, up)
-            np.add.at(grad_b, drawn, down.sum(axis=0))
-            for i in range(CONTEXT):
-                np.add.at(grad_c, before[:, i], grad_q * m.weight[i])
+            targets = np.concatenate((true, drawn))
+            grad_t = _row_sums(targets, np.concatenate((up[:, None] * q, down.T @ q)), CLASSES)
+            grad_b = np.bincount(targets, np.concatenate((up, down.sum(axis=0))), CLASSES).astype(np.float32)
+            grad_c = _row_sums(before.ravel(), (grad_q[:, None, :] * m.weight).reshape(-1, WIDTH), CLASSES + 1)
             move(1, m.weight, (r * grad_q[:, None, :]).sum(axis=0))
             move(0, m.context, grad_c)
             move(2, m.target, grad_t)
@@ -182,9 +185,9 @@ def _windows(klass: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def train(texts: DataFrame, lex: Lexicon) -> LogBilinear:
-    """A model trained on every ``STRIDE``-th place of all ``texts(text)``.
+    """A model trained on every place of all ``texts(text)``.
 
-    Places are dealt out to tasks of about ``PLACES`` each. Every task trains from the same start,
+    Whole texts are dealt out, as the classes of their tokens, to tasks of about ``PLACES`` places each. Every task trains from the same start,
     and the mean of their weights is the model, so its data and its tasks grow with the texts.
     """
     spark = texts.sparkSession
@@ -195,18 +198,18 @@ def train(texts: DataFrame, lex: Lexicon) -> LogBilinear:
         for b in batches:
             part = as_bytes(b["text"], lower=True)
             for i, j in chunks(part):
-                words, endings, n = tokens(part[i:j])
-                klass = _classes(sent.value, words, endings)[0]
-                places = np.column_stack((_windows(klass, n), klass))[len(words) % STRIDE :: STRIDE].astype("<i2")
-                yield pd.DataFrame({"places": [places.tobytes()], "n": [len(places)]})
+                words, endings, _ = tokens(part[i:j])
+                klass = _classes(sent.value, words, endings)[0].astype("<i2")
+                yield pd.DataFrame({"classes": [klass.tobytes()], "n": [len(klass)]})
 
-    taken = texts.mapInPandas(take, "places binary, n long").checkpoint()
+    taken = texts.mapInPandas(take, "classes binary, n long").checkpoint()
     tasks = max(1, round((taken.agg(F.sum("n")).first()[0] or 0) / PLACES))
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = b"".join(x for b in batches for x in b["places"])
-        if rows:
-            m = contrast(start, share, np.frombuffer(rows, "<i2").reshape(-1, CONTEXT + 1).astype(np.int64))
+        klass = np.frombuffer(b"".join(x for b in batches for x in b["classes"]), "<i2")
+        if len(klass):
+            n = np.diff(np.flatnonzero(klass == END), prepend=-1)
+            m = contrast(start, share, np.column_stack((_windows(klass, n), klass)).astype("<i2"))
             weights = np.concatenate((m.context, m.weight, m.target, np.resize(m.bias, (CLASSES // WIDTH, WIDTH))))
             yield pd.DataFrame(weights, columns=columns).assign(row=np.arange(len(weights)))
 

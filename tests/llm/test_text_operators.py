@@ -93,6 +93,14 @@ def test_unigram_scores_and_normalised_model(spark):
     assert language_model.score(docs.limit(0), counts, lex, model).count() == 0
 
 
+def test_language_model_learns_from_every_place(spark):
+    text = " ".join(["x", *["a", "b"] * 7, "c"] * 100).removesuffix(" c")
+    read = spark.createDataFrame([(text,)] * 4, "text string")
+    lex = language_model.lexicon(language_model.count_tokens(read))
+    a, b = lex.klass[lex.find(hash_words([b"a b"])[0])[0]]
+    assert 10 ** language_model.train(read, lex).log10(np.array([[b, a]]))[0, b] > 0.8
+
+
 def test_site_lines(spark):
     rows = [(f"http://A.example/{i}", f"<p>Menu</p><p>text {i}</p><p>Menu</p>", "x") for i in range(20)] + [("http://b.example", "<p>Menu</p>", "y"), (None, None, None), ("bad", "", "")]
     pages = spark.createDataFrame(rows, "url string, html string, text string")
