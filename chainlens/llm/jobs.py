@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import boilerplate, decontamination, embedding, extraction, language_model, mixing, quality, resharding, simhash
+from chainlens.llm import boilerplate, decontamination, embedding, extraction, language_model, mixing, quality, resharding, rules, simhash
+from chainlens.llm.spread import sized_broadcast
 from chainlens.llm.text import word_count
 from chainlens.session import checkpoint_root, use_utc, work_folder
 
@@ -109,3 +110,11 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and share of its words."""
     found = decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
     return found.withColumnRenamed("id", "doc_id").drop("text_hash")
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, n-gram ratio and verdict of each document; documents labelled as good are the trusted ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    good = table(spark, folder, "labels").where("quality = 1").select(F.col("doc_id").alias("good")).distinct()
+    marked = docs.join(sized_broadcast(good, good.count()), F.col("doc_id") == F.col("good"), "left")
+    return rules.judge(docs, rules.log_ratios(marked, F.col("good").isNotNull())).drop("text")
