@@ -63,6 +63,14 @@ def hex_to_double(c: Column | str) -> Column:
     return F.when(_col(c).isNotNull() & d.rlike("^[0-9a-f]*$"), value)
 
 
+def hex_to_decimal(c: Column | str) -> Column:
+    """A hex quantity of up to 126 bits as an exact whole number; null when empty of digits to read or wider."""
+    d = F.lpad(F.ltrim(hex_digits(c), F.lit("0")), 32, "0")
+    high, low = (F.conv(F.substring(d, start, 16), 16, 10).cast("decimal(20,0)") for start in (1, 17))
+    ok = F.ltrim(hex_digits(c), F.lit("0")).rlike("^[0-9a-f]{0,31}$") | F.ltrim(hex_digits(c), F.lit("0")).rlike("^[1-3][0-9a-f]{31}$")
+    return F.when(ok, (high * F.lit(str(1 << 64)).cast("decimal(20,0)") + low).cast("decimal(38,0)"))
+
+
 def hex_byte_length(c: Column | str) -> Column:
     """Number of bytes in a ``0x`` hex payload (``0x`` itself is 0)."""
     return F.floor(F.length(hex_digits(c)) / 2).cast("int")

@@ -57,9 +57,11 @@ def collapse_logs(logs: DataFrame) -> DataFrame:
     return out.withColumn("removed", -F.col("removed"))
 
 
-def reject_transactions(txs: DataFrame, rejected: DataFrame) -> DataFrame:
+def reject_transactions(txs: DataFrame, rejected: DataFrame, in_full: bool = False) -> DataFrame:
     """A ``status = -1`` copy of each rejected transaction that is still live.
 
+    With ``in_full`` as many copies as bring its net status to 0, if it was stored repeatedly.
+
     A key is (to_address, hash); a listed key (repeats count once) is cancelled only
     when its net status is above 0, so rejecting twice cancels once. Keys that are not
     stored give nothing. Append the result to the transactions table.
@@ -71,7 +73,10 @@ def reject_transactions(txs: DataFrame, rejected: DataFrame) -> DataFrame:
         F.sum("status").alias("__net"),
         F.any_value(F.when(F.col("status") > 0, F.struct(*others)), True).alias("__row"),
     )
-    out = live.where(F.col("__net") > 0).select(
+    live = live.where(F.col("__net") > 0)
+    if in_full:
+        live = live.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("long"), "__net")))
+    out = live.select(
         "to_address",
         "hash",
         F.lit(-1).cast(txs.schema["status"].dataType).alias("status"),

@@ -167,18 +167,6 @@ def blocks_outside_progress(blocks: DataFrame, low: int, high: int) -> DataFrame
     return nums.where(cond)
 
 
-def containing_run(points: DataFrame, runs: DataFrame) -> DataFrame:
-    """For each ``n`` of ``points``, the run ``(run_low, run_high)`` containing it, or nulls."""
-    ends = runs.select(F.col("high").alias("n"), F.col("low").alias("run_low"))
-    found = next_at_or_after(points, ends, ["run_low"])
-    inside = F.col("run_low") <= F.col("n")
-    return found.select(
-        *points.columns,
-        F.when(inside, F.col("run_low")).alias("run_low"),
-        F.when(inside, F.col("next")).alias("run_high"),
-    )
-
-
 def block_times(blocks: DataFrame) -> DataFrame:
     """Per stored number: its hash and time, from the live hash when there are several."""
     per_hash = blocks.groupBy("number", "hash").agg(
@@ -190,68 +178,56 @@ def block_times(blocks: DataFrame) -> DataFrame:
     )
 
 
-def advance_progress(progress: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Grow each saved range to the run of stored blocks containing its ends.
+def timed_runs(blocks: DataFrame) -> DataFrame:
+    """Runs of consecutive stored blocks ``(low, high)`` with the times of their first and last block."""
+    checkpoint_root(blocks.sparkSession)
+    runs = block_intervals(blocks).checkpoint()
+    ends = runs.select(F.explode(F.array("low", "high")).alias("n")).distinct()
+    times = block_times(blocks.join(ends, F.col("number") == F.col("n"), "left_semi"))
+    low, high = (times.select(F.col("n").alias(end), F.col("block_time").alias(f"{end}_time")) for end in ("low", "high"))
+    return runs.join(low, "low", "left").join(high, "high", "left").select("low", "high", "low_time", "high_time")
+
 
-    ``hi_block`` becomes the high of the run that contains it and ``low_block`` the
-    low of the run that contains it, never across a gap; an end whose block is not
-    stored stays. The end times follow a moved end; unmoved ends keep theirs.
+def merge_timed_runs(runs: DataFrame) -> DataFrame:
+    """Runs of ``timed_runs`` merged where they overlap or touch; each end keeps its time.
 
-    Both ends of every saved range go through one as-of join against the runs, and
-    only the blocks at the new ends (two per saved process) are read for their times.
+    So what is stored can be followed from the runs of each new batch, without reading stored blocks again.
     """
-    checkpoint_root(progress.sparkSession)
-    runs = block_intervals(blocks)
-    points = progress.select("process_id", F.lit(True).alias("is_hi"), F.col("hi_block").alias("n")).unionByName(
-        progress.select("process_id", F.lit(False).alias("is_hi"), F.col("low_block").alias("n"))
-    )
-    found = containing_run(points, runs).groupBy("process_id").agg(
-        F.max(F.when(F.col("is_hi"), F.col("run_high"))).alias("new_hi"),
-        F.min(F.when(~F.col("is_hi"), F.col("run_low"))).alias("new_lo"),
-    )
-    new_ends = progress.join(found, "process_id", "left").select(
-        "process_id",
-        "hi_block",
-        "low_block",
-        "hi_block_time",
-        "low_block_time",
-        F.greatest("hi_block", F.coalesce("new_hi", "hi_block")).alias("new_hi"),
-        F.least("low_block", F.coalesce("new_lo", "low_block")).alias("new_lo"),
-    ).checkpoint()  # one row per saved process, read four times below
-    # At most two numbers per saved process: bounded by the number of ingest processes.
-    wanted = new_ends.select(F.col("new_hi").alias("n")).unionByName(new_ends.select(F.col("new_lo").alias("n")))
-    at_ends = blocks.join(F.broadcast(wanted.distinct()), F.col("number") == F.col("n"), "left_semi")
-    times = block_times(at_ends)
-    ends = F.broadcast(new_ends.select("process_id", "new_hi", "new_lo"))
-    hi_t = times.join(ends.select("process_id", F.col("new_hi").alias("n")), "n").select(
-        "process_id", F.col("block_time").alias("t_hi")
-    )
-    lo_t = times.join(ends.select("process_id", F.col("new_lo").alias("n")), "n").select(
-        "process_id", F.col("block_time").alias("t_lo")
-    )
-    out = new_ends.join(hi_t, "process_id", "left").join(lo_t, "process_id", "left")
-    moved_hi = F.col("new_hi") != F.col("hi_block")
-    moved_lo = F.col("new_lo") != F.col("low_block")
-    return out.select(
+    low, high = (runs.groupBy(end).agg(F.max(f"{end}_time").alias(f"{end}_time")) for end in ("low", "high"))
+    return merge_intervals(runs).join(low, "low", "left").join(high, "high", "left").select("low", "high", "low_time", "high_time")
+
+
+def grow_progress(progress: DataFrame, runs: DataFrame) -> DataFrame:
+    """Grow each saved range to the runs that contain its ends, given merged ``runs`` with the times of their ends.
+
+    ``hi_block`` becomes the high of the run that contains it and ``low_block`` the low of the run that contains it,
+    never across a gap; an end that lies in no run stays. A moved end takes the time of its new block, others keep theirs.
+    """
+    points = progress.select("process_id", F.explode(F.array("hi_block", "low_block")).alias("n")).distinct()
+    ends = runs.select(F.col("high").alias("n"), "low", "low_time", "high_time")
+    found = next_at_or_after(points, ends, ["low", "low_time", "high_time"]).where(F.col("low") <= F.col("n"))
+    hi = found.select("process_id", F.col("n").alias("hi_block"), F.col("next").alias("new_hi"), F.col("high_time").alias("t_hi"))
+    lo = found.select("process_id", F.col("n").alias("low_block"), F.col("low").alias("new_lo"), F.col("low_time").alias("t_lo"))
+    joined = progress.join(hi, ["process_id", "hi_block"], "left").join(lo, ["process_id", "low_block"], "left")
+    moved_hi, moved_lo = F.col("new_hi") > F.col("hi_block"), F.col("new_lo") < F.col("low_block")
+    return joined.select(
         "process_id",
-        F.col("new_hi").alias("hi_block"),
-        F.col("new_lo").alias("low_block"),
-        F.when(moved_hi, F.coalesce("t_hi", "hi_block_time")).otherwise(F.col("hi_block_time")).alias("hi_block_time"),
-        F.when(moved_lo, F.coalesce("t_lo", "low_block_time")).otherwise(F.col("low_block_time")).alias("low_block_time"),
+        F.coalesce("new_hi", "hi_block").alias("hi_block"),
+        F.coalesce("new_lo", "low_block").alias("low_block"),
+        F.coalesce(F.when(moved_hi, F.col("t_hi")), "hi_block_time").alias("hi_block_time"),
+        F.coalesce(F.when(moved_lo, F.col("t_lo")), "low_block_time").alias("low_block_time"),
     )
 
 
-def start_progress(blocks: DataFrame, process_id: int = 1) -> DataFrame:
-    """The first saved range of a deployment without progress: the longest run of stored blocks.
+def advance_progress(progress: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Grow each saved range to the run of stored blocks containing its ends; see ``grow_progress``."""
+    return grow_progress(progress, timed_runs(blocks))
 
-    Of equally long runs the lowest counts. Without stored blocks there is no row.
-    """
-    checkpoint_root(blocks.sparkSession)
-    longest = block_intervals(blocks).orderBy((F.col("high") - F.col("low")).desc(), "low").limit(1).checkpoint()
-    wanted = longest.select(F.explode(F.array("low", "high")).alias("n"))  # two numbers
-    times = block_times(blocks.join(F.broadcast(wanted), F.col("number") == F.col("n"), "left_semi")).select("n", "block_time")
-    hi, lo = (times.withColumnsRenamed({"n": end, "block_time": f"{end}_time"}) for end in ("high", "low"))
-    return longest.join(hi, "high", "left").join(lo, "low", "left").select(
+
+def first_progress(runs: DataFrame, process_id: int = 1) -> DataFrame:
+    """The first saved range of a deployment without progress: the longest run, of equally long ones the lowest."""
+    longest = runs.orderBy((F.col("high") - F.col("low")).desc(), "low").limit(1)
+    return longest.select(
         F.lit(process_id).cast("int").alias("process_id"),
         F.col("high").alias("hi_block"),
         F.col("low").alias("low_block"),
@@ -260,6 +236,11 @@ def start_progress(blocks: DataFrame, process_id: int = 1) -> DataFrame:
     )
 
 
+def start_progress(blocks: DataFrame, process_id: int = 1) -> DataFrame:
+    """The first saved range over stored blocks; without any there is no row."""
+    return first_progress(timed_runs(blocks), process_id)
+
+
 def live_block_numbers(blocks: DataFrame) -> DataFrame:
     """Numbers with a live hash (net status above 0), with that hash and its time."""
     per_hash = blocks.groupBy("number", "hash").agg(

@@ -208,8 +208,8 @@ def top_event_accounts(src: DataFrame, month, k: int = 1000) -> DataFrame:
 def token_top_accounts(src: DataFrame, token, month, decimals: int = 6, k: int = 500) -> DataFrame:
     """One token's top k senders and recipients by amount in Transfer logs.
 
-    Amounts are scaled per row, summed and truncated toward zero; the zero address
-    is kept. ``token`` is an address or a one-row DataFrame with a ``token`` column.
+    Accounts are ranked by their total in raw units; only then are amounts scaled and
+    truncated toward zero. The zero address is kept. ``token`` is an address or a one-row DataFrame with a ``token`` column.
     """
     scale = F.pow(F.lit(10.0), F.lit(decimals))
     rows = src.where(month_range("block_time", month)).where(
@@ -218,15 +218,15 @@ def token_top_accounts(src: DataFrame, token, month, decimals: int = 6, k: int =
     rows = _for_token(rows, "address", token).select(
         _account(param_str("params", 0)).alias("sender"),
         _account(param_str("params", 1)).alias("recipient"),
-        (param_num("params", 2) / scale).alias("units"),
+        param_num("params", 2).alias("units"),
     )
 
     def side(col: str, prefix: str) -> DataFrame:
         agg = rows.groupBy(F.col(col).alias("account")).agg(
-            F.count(F.lit(1)).alias(f"{prefix}_count"),
-            truncate(F.sum("units")).alias(f"{prefix}_amount"),
+            F.count(F.lit(1)).alias(f"{prefix}_count"), F.coalesce(F.sum("units"), F.lit(0.0)).alias("total")
         )
-        return _top(agg, f"{prefix}_amount", k)
+        amount = truncate(F.col("total") / scale).alias(f"{prefix}_amount")
+        return _top(agg, "total", k).select("account", f"{prefix}_count", amount)
 
     sent, recv = side("sender", "sent"), side("recipient", "received")
     joined = F.broadcast(sent).join(F.broadcast(recv), "account", "full_outer")

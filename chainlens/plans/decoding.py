@@ -15,7 +15,7 @@ from chainlens.plans.coverage import BLOCK_GAPS_SQL
 from chainlens.plans.raw import hex_number_sql, hex_text_sql
 from chainlens.session import checkpoint_root, work_folder
 from chainlens.sources import raw as S
-from chainlens.sources import sinks
+from chainlens.sources import commits, sinks
 
 CATALOG_OUTPUT = ["address", "kind", "selector", "name", "signature"]
 
@@ -147,10 +147,10 @@ def backfill_blocks(spark: SparkSession, root: str) -> DataFrame:
     root_out = work_folder(spark, "backfill")
     span = picked.agg(F.min("number"), F.max("number"), F.count(F.lit(1))).first()
     batch_id = f"backfill-{span[0]}-{span[1]}-{span[2]}"
-    sinks.commit_block_batch(
+    commits.commit_block_batch(
         spark, {k: v for k, v in tables.items() if k != "contracts"}, root_out, batch_id
     )
-    stored = sinks.read_committed(spark, root_out, "blocks")
+    stored = commits.read_committed(spark, root_out, "blocks")
     all_blocks = chain_blocks.select(*I.BLOCK_COLUMNS)
     if stored is not None:
         all_blocks = all_blocks.unionByName(stored.select(*I.BLOCK_COLUMNS))

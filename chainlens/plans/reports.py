@@ -328,12 +328,12 @@ FROM s FULL OUTER JOIN r ON s.account = r.account
 
 TOKEN_TOP_ACCOUNTS_SQL = f"""
 WITH rows AS (SELECT {_acct(_STR.format(i=0))} AS sender, {_acct(_STR.format(i=1))} AS recipient,
-                     {_NUM.format(i=2)} / pow(10, 6) AS units
+                     {_NUM.format(i=2)} AS units
               FROM chain_logs WHERE {_DEC} AND {_LIVE_TRANSFER} AND address = {_BUSIEST}),
-s AS (SELECT sender AS account, count(*)::BIGINT AS sent_count, trunc(sum(units)) AS sent_amount
-      FROM rows GROUP BY 1 ORDER BY sent_amount DESC, account LIMIT 25),
-r AS (SELECT recipient AS account, count(*)::BIGINT AS received_count, trunc(sum(units)) AS received_amount
-      FROM rows GROUP BY 1 ORDER BY received_amount DESC, account LIMIT 25)
+s AS (SELECT sender AS account, count(*)::BIGINT AS sent_count, trunc(sum(units) / pow(10, 6)) AS sent_amount
+      FROM rows GROUP BY 1 ORDER BY sum(units) DESC, account LIMIT 25),
+r AS (SELECT recipient AS account, count(*)::BIGINT AS received_count, trunc(sum(units) / pow(10, 6)) AS received_amount
+      FROM rows GROUP BY 1 ORDER BY sum(units) DESC, account LIMIT 25)
 SELECT coalesce(s.account, r.account) AS account,
        coalesce(s.sent_count, 0)::BIGINT AS sent_count, coalesce(s.sent_amount, 0)::DOUBLE AS sent_amount,
        coalesce(r.received_count, 0)::BIGINT AS received_count,

@@ -14,7 +14,7 @@ from chainlens.plans._common import Tables
 from chainlens.plans.raw import LIVE_LOGS_SQL, READ_BLOCKS_SQL, SUCCESSFUL_TRANSACTIONS_SQL
 from chainlens.session import work_folder
 from chainlens.sources import raw as S
-from chainlens.sources import sinks
+from chainlens.sources import commits, sinks
 
 STORED_TX_COLUMNS = [
     "hash", "block_number", "txn_index", "status", "from_address", "to_address", "method", "params",
@@ -49,8 +49,8 @@ def commit_block_batch(spark: SparkSession, root: str) -> DataFrame:
     """Load the raw batch into three tables all or nothing; count the committed rows."""
     t = Tables(spark, root)
     out = work_folder(spark, "batches")
-    sinks.commit_block_batch(spark, typed_batch(t), out, batch_id="raw-batch")
-    return I.batch_counts({name: sinks.read_committed(spark, out, name) for name in ("blocks", "transactions", "logs")})
+    commits.commit_block_batch(spark, typed_batch(t), out, batch_id="raw-batch")
+    return I.batch_counts({name: commits.read_committed(spark, out, name) for name in ("blocks", "transactions", "logs")})
 
 
 def export_staging_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -1,15 +1,11 @@
 """Writers of the stored tables.
 
-Three write patterns, all safe when a task or an executor is lost and retried:
+Two write patterns, both safe when a task or an executor is lost and retried:
 
 - ``write_chain_tables`` appends fact tables partitioned by ``block_month`` and
   sorted by their keys, so Parquet statistics skip whole row groups on key and time
   filters. Range partitioning on (month, keys) splits a hot contract over several
   files instead of one.
-- ``commit_block_batch`` writes three tables under one batch id and attempt, then
-  appends a commit marker. Readers see only committed attempts, so a batch that
-  fails before its marker leaves nothing visible, and replaying a committed batch
-  id is a no-op.
 - ``replace_table`` writes a new version folder and then appends a marker naming
   it; readers take the newest marked version. Nothing is deleted, and a failed
   replacement leaves the previous version current.
@@ -43,7 +39,6 @@ CHAIN_SORT_KEYS = {
     "logs": ["address", "block_time", "block_number", "log_index"],
 }
 
-COMMITS = "_commits"
 VERSIONS = "_versions"
 EMPTY = "_empty"
 NULL_MARKER = "\\N"
@@ -62,6 +57,8 @@ def with_block_month(df: DataFrame) -> DataFrame:
 def append_facts(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append one fact table partitioned by month and sorted by its keys."""
     rows = with_block_month(df)
+    # Keeps the columns for readers while the table has no rows.
+    rows.limit(0).write.mode("ignore").parquet(os.path.join(path, EMPTY))
     (
         rows.repartitionByRange("block_month", *keys)
         .sortWithinPartitions("block_month", *keys)
@@ -83,81 +80,10 @@ def write_chain_tables(tables: dict[str, DataFrame], root: str) -> dict[str, str
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """A month-partitioned fact folder; ``block_month`` comes back as a date."""
-    return spark.read.option("basePath", path).parquet(path).withColumn(
-        "block_month", F.col("block_month").cast("date")
-    )
-
-
-# ---------------------------------------------------------------- batches
-
-
-def _commit_log(spark: SparkSession, root: str) -> DataFrame:
-    schema = "batch_id string, attempt string, committed_at timestamp"
-    path = os.path.join(root, COMMITS)
-    try:
-        return spark.read.schema(schema).json(path)
-    except Exception as err:  # no batch committed yet
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-
-
-def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """The first committed attempt of every batch id."""
-    log = _commit_log(spark, root)
-    first = F.min_by("attempt", F.struct("committed_at", "attempt"))
-    return log.groupBy("batch_id").agg(first.alias("attempt"))
-
-
-def read_committed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of one batch-loaded table that belong to committed attempts only.
-
-    None before the first batch; a table that had no rows in any batch is empty.
-    """
-    path = os.path.join(root, name)
     rows = stored_or_none(spark, path)
     if rows is None:
-        return stored_or_none(spark, os.path.join(path, EMPTY))
-    rows = rows.withColumn("batch_id", F.col("batch_id").cast("string"))
-    ok = committed_attempts(spark, root)
-    return rows.join(ok, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
-
-
-def commit_block_batch(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    root: str,
-    batch_id: str,
-    fail_before_commit: bool = False,
-) -> bool:
-    """Load a batch of tables all or nothing under ``batch_id``; returns False on a replay.
-
-    Every table is written under a fresh attempt id; the commit marker is appended
-    last. ``fail_before_commit`` stops before the marker, as a crash would.
-    """
-    batch_id = str(batch_id)
-    done = committed_attempts(spark, root).where(F.col("batch_id") == batch_id)
-    if done.limit(1).count():
-        return False
-    attempt = uuid.uuid4().hex
-    for name, df in tables.items():
-        # Keeps the columns for readers while the table has no rows.
-        df.limit(0).write.mode("ignore").parquet(os.path.join(root, name, EMPTY))
-        (
-            df.withColumn("batch_id", F.lit(batch_id))
-            .withColumn("attempt", F.lit(attempt))
-            .write.mode("append")
-            .partitionBy("batch_id", "attempt")
-            .parquet(os.path.join(root, name))
-        )
-    if fail_before_commit:
-        return False
-    marker = spark.createDataFrame(
-        [(batch_id, attempt, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "batch_id string, attempt string, committed_at timestamp",
-    )
-    marker.coalesce(1).write.mode("append").json(os.path.join(root, COMMITS))
-    return True
+        rows = spark.read.parquet(os.path.join(path, EMPTY))
+    return rows.withColumn("block_month", F.col("block_month").cast("date"))
 
 
 # ---------------------------------------------------------------- replaced tables

@@ -1,21 +1,17 @@
 """Continuous ingest: each confirmed micro-batch of blocks decoded, committed and recorded.
 
-For every micro-batch of the confirmed-block stream (``streaming.blocks``):
+A micro-batch of the confirmed-block stream (``streaming.blocks``) can be the whole
+chain, so it is cut into ranges of bounded size. For each range:
 
-1. fetch the batch's block range through the transport,
+1. fetch its blocks, receipts and logs through the transport,
 2. run the batch ingest (type, register new contracts, decode, filter),
-3. commit blocks, transactions and logs under the micro-batch id, all or
-   nothing (a replayed id is a no-op),
-4. append the batch's new and changed contracts to the versioned contract
-   dimension, under a version derived from the micro-batch id (a partition that
-   a replay overwrites with the same rows),
-5. write the saved progress as a new version, recomputed from the stored and
-   committed blocks.
-
-Every step gives the same tables when a batch is repeated after a restart, so
-together with the streaming checkpoint a restarted query neither loses nor
-repeats a batch. The dimension grows by the batch's changes only; readers take
-the latest version per address.
+3. commit blocks, transactions, logs, changed contracts and the runs of stored blocks
+   under the range, all or nothing.
+
+A range that is committed is skipped when its micro-batch is repeated, so together with
+the streaming checkpoint a restarted query neither loses nor repeats a block. The tables are
+stored by month in the layout that the reports read, and packed when they lie in many folders.
+The saved progress grows along the committed runs: stored blocks are read once, at the first start.
 """
 
 from __future__ import annotations
@@ -30,27 +26,25 @@ from chainlens.operators import contracts as C
 from chainlens.operators import coverage as G
 from chainlens.operators import ingest as I
 from chainlens.session import checkpoint_root
-from chainlens.sources import sinks
-from chainlens.sources.tables import stored_or_none
+from chainlens.sources import commits, sinks
+from chainlens.sources.complete import fetch_complete
 
 BATCHES = "batches"
-CONTRACTS = "contracts"
 PROGRESS = "progress"
+# Runs of stored blocks, and the id under which those of the chain before the stream are kept.
+RUNS = "runs"
+STORED = "stored"
+# Blocks that one commit holds, and folders in use from which the tables are packed.
+BLOCKS_PER_COMMIT = 1000
+MOST_FOLDERS = 2000
 CHAIN_TABLES = ("blocks", "transactions", "logs")
 
 
-def _appended_contracts(spark, root: str) -> DataFrame | None:
-    rows = stored_or_none(spark, os.path.join(root, CONTRACTS))
-    return None if rows is None else rows.drop("batch_id")
-
-
 def contract_versions(spark, root: str, initial: DataFrame) -> DataFrame:
-    """Every stored contract version: the initial dimension plus the rows streamed batches appended."""
+    """Every stored contract version: the initial dimension plus the rows streamed batches added."""
     rows = initial.select(*C.CONTRACT_COLUMNS)
-    appended = _appended_contracts(spark, root)
-    if appended is not None:
-        rows = rows.unionByName(appended.select(*C.CONTRACT_COLUMNS))
-    return rows
+    added = committed(spark, root, "contracts")
+    return rows if added is None else rows.unionByName(added.select(*C.CONTRACT_COLUMNS))
 
 
 def current_contracts(spark, root: str, initial: DataFrame) -> DataFrame:
@@ -58,23 +52,6 @@ def current_contracts(spark, root: str, initial: DataFrame) -> DataFrame:
     return C.latest_contracts(contract_versions(spark, root, initial))
 
 
-def append_contract_versions(updates: DataFrame, root: str, batch_id: int, base_version: int) -> None:
-    """Store one batch's contract rows as version ``base_version + batch_id + 1``.
-
-    The rows go to the batch's own partition, which a replay of the batch overwrites.
-    """
-    (
-        updates.dropDuplicates(["address"])
-        .withColumn("version", F.lit(base_version + batch_id + 1).cast("long"))
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .select(*C.CONTRACT_COLUMNS, "batch_id")
-        .write.partitionBy("batch_id")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .parquet(os.path.join(root, CONTRACTS))
-    )
-
-
 def current_progress(spark, root: str, initial: DataFrame) -> DataFrame:
     """The saved progress as last written under ``root``, else ``initial``."""
     if sinks.current_version(spark, os.path.join(root, PROGRESS)) is None:
@@ -83,13 +60,29 @@ def current_progress(spark, root: str, initial: DataFrame) -> DataFrame:
 
 
 def committed(spark, root: str, name: str) -> DataFrame | None:
-    """Rows of one chain table from every committed batch."""
-    return sinks.read_committed(spark, os.path.join(root, BATCHES), name)
+    """Rows of one table from every committed range, in the layout that the reports read."""
+    return commits.read_committed(spark, os.path.join(root, BATCHES), name)
+
+
+def ingest_range(low: int, high: int, transport, lookups: tuple[DataFrame, DataFrame], contracts: DataFrame, spark, root: str, base_version: int, tries: int) -> None:
+    """Fetch, decode and commit one range of blocks, unless it is committed already.
+
+    Its changed contracts and the runs of its blocks are part of the commit. Contract versions rise with the
+    block number, so a range that is decoded again after a failure gets the same ones.
+    """
+    batch_id, path = f"blocks-{low}-{high}", os.path.join(root, BATCHES)
+    if batch_id in commits.read_state(spark, path).batches:
+        return
+    raw = fetch_complete(spark, transport, low, high, tries) if tries else transport.fetch(spark, low, high)
+    # Every later step reads the fetched rows; kept, each block is asked for once.
+    fetched = [df.checkpoint() for df in (raw.blocks, raw.receipts, raw.logs)]
+    tables = I.ingest_block_range(I.RawBatch(*fetched, *lookups), current_contracts(spark, root, contracts))
+    changed = tables["contracts"].dropDuplicates(["address"]).withColumn("version", F.lit(base_version + high + 1).cast("long"))
+    commits.commit_block_batch(spark, {k: tables[k] for k in CHAIN_TABLES} | {"contracts": changed, RUNS: G.timed_runs(tables["blocks"])}, path, batch_id)
 
 
 def ingest_batch(
     numbers: DataFrame,
-    batch_id: int,
     transport,
     abi_responses: DataFrame,
     call_results: DataFrame,
@@ -98,30 +91,28 @@ def ingest_batch(
     stored_blocks: DataFrame,
     root: str,
     base_version: int = 0,
+    blocks_per_commit: int = BLOCKS_PER_COMMIT,
+    tries: int = 0,
 ) -> None:
-    """Fetch, decode, commit and record one micro-batch of confirmed block numbers."""
-    spark = numbers.sparkSession
+    """Ingest one micro-batch of confirmed block numbers in ranges of ``blocks_per_commit``, then record the progress.
+
+    A micro-batch repeated after a failure goes on with the first range that is not committed.
+    """
+    spark, path = numbers.sparkSession, os.path.join(root, BATCHES)
     span = numbers.agg(F.min("number"), F.max("number")).first()
     if span[0] is None:
         return
-    raw = transport.fetch(spark, span[0], span[1])
-    dimension = current_contracts(spark, root, contracts)
-    # Every later step reads the fetched rows; kept, each block is asked for once.
     checkpoint_root(spark)
-    fetched = [df.checkpoint() for df in (raw.blocks, raw.receipts, raw.logs)]
-    batch = I.RawBatch(*fetched, abi_responses, call_results)
-    tables = I.ingest_block_range(batch, dimension)
-    sinks.commit_block_batch(
-        spark, {k: tables[k] for k in CHAIN_TABLES}, os.path.join(root, BATCHES), batch_id=f"stream-{batch_id}"
-    )
-    append_contract_versions(tables["contracts"], root, batch_id, base_version)
-    blocks = stored_blocks.select(*I.BLOCK_COLUMNS)
-    mine = committed(spark, root, "blocks")
-    if mine is not None:
-        blocks = blocks.unionByName(mine.select(*I.BLOCK_COLUMNS))
-    if progress.isEmpty():  # a new deployment starts a range and grows it from then on
-        progress = current_progress(spark, root, progress)
-    saved = G.start_progress(blocks) if progress.isEmpty() else G.advance_progress(progress, blocks)
+    if STORED not in commits.read_state(spark, path).batches:
+        commits.commit_block_batch(spark, {RUNS: G.timed_runs(stored_blocks)}, path, STORED)
+    for low in range(span[0], span[1] + 1, blocks_per_commit):
+        high = min(low + blocks_per_commit - 1, span[1])
+        ingest_range(low, high, transport, (abi_responses, call_results), contracts, spark, root, base_version, tries)
+    if len(commits.read_state(spark, path).live) > MOST_FOLDERS:
+        commits.pack(spark, path, [*CHAIN_TABLES, "contracts", RUNS])
+    runs = G.merge_timed_runs(committed(spark, root, RUNS)).checkpoint()
+    saved = current_progress(spark, root, progress)
+    saved = G.first_progress(runs) if saved.isEmpty() else G.grow_progress(saved, runs)
     sinks.replace_table(saved, os.path.join(root, PROGRESS))
 
 
@@ -137,18 +128,20 @@ def stream_ingest(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str | None = None,
+    blocks_per_commit: int = BLOCKS_PER_COMMIT,
+    tries: int = 0,
 ) -> StreamingQuery:
     """Start ingesting a stream of confirmed block numbers into the tables under ``root``.
 
     ``contracts`` is the stored contract dimension (all versions); streamed batches
-    add versions above its largest one.
+    add versions above its largest one. With ``tries``, blocks that the node delivers incompletely are
+    asked for that often, and the query fails if one stays incomplete.
     """
     base_version = contracts.agg(F.max("version")).first()[0] or 0
 
     def each(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(
             batch,
-            batch_id,
             transport,
             abi_responses,
             call_results,
@@ -157,6 +150,8 @@ def stream_ingest(
             stored_blocks,
             root,
             base_version,
+            blocks_per_commit,
+            tries,
         )
 
     writer = numbers.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each)

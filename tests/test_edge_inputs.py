@@ -15,7 +15,7 @@ from chainlens.operators import contracts as C
 from chainlens.operators import coverage as G
 from chainlens.operators import rollups as R
 from chainlens.plans.contracts import reject_stored
-from chainlens.sources import sinks
+from chainlens.sources import commits, sinks
 from chainlens.streaming import rollups as SR
 
 WORD = 32
@@ -64,12 +64,12 @@ def test_text_bounds_keep_their_hours(spark):
 
 def test_batches_without_rows(spark, tmp_path):
     root, df = str(tmp_path), spark.range(3)
-    sinks.commit_block_batch(spark, {"full": df, "none": df.limit(0)}, root, "1")
-    assert sinks.read_committed(spark, root, "none").count() == 0
-    assert sinks.read_committed(spark, root, "full").count() == 3
-    assert sinks.read_committed(spark, root, "other") is None
-    sinks.commit_block_batch(spark, {"none": df}, root, "2")
-    assert sinks.read_committed(spark, root, "none").count() == 3
+    commits.commit_block_batch(spark, {"full": df, "none": df.limit(0)}, root, "1")
+    assert commits.read_committed(spark, root, "none").count() == 0
+    assert commits.read_committed(spark, root, "full").count() == 3
+    assert commits.read_committed(spark, root, "other") is None
+    commits.commit_block_batch(spark, {"none": df}, root, "2")
+    assert commits.read_committed(spark, root, "none").count() == 3
 
 
 def test_month_that_is_now_empty(spark, tmp_path, sf001):

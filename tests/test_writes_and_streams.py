@@ -16,7 +16,7 @@ from chainlens.plans import sinks as PS
 from chainlens.plans import streaming as PT
 from chainlens.plans._common import Tables
 from chainlens.sources import raw as S
-from chainlens.sources import sinks
+from chainlens.sources import commits, sinks
 from chainlens.streaming import blocks as SB
 from chainlens.streaming import rollups as SR
 from oracle import assert_frames_same, assert_same, duck, rows_of
@@ -58,12 +58,12 @@ def _scratch() -> str:
 def test_commit_replay_is_a_no_op_and_a_failed_batch_is_invisible(spark, sf001):
     tables = PS.typed_batch(Tables(spark, sf001))
     root = _scratch()
-    assert sinks.commit_block_batch(spark, tables, root, "b1")
-    first = {n: sinks.read_committed(spark, root, n).count() for n in tables}
-    assert not sinks.commit_block_batch(spark, tables, root, "b1")
-    assert {n: sinks.read_committed(spark, root, n).count() for n in tables} == first
-    assert not sinks.commit_block_batch(spark, tables, root, "b2", fail_before_commit=True)
-    assert {n: sinks.read_committed(spark, root, n).count() for n in tables} == first
+    assert commits.commit_block_batch(spark, tables, root, "b1")
+    first = {n: commits.read_committed(spark, root, n).count() for n in tables}
+    assert not commits.commit_block_batch(spark, tables, root, "b1")
+    assert {n: commits.read_committed(spark, root, n).count() for n in tables} == first
+    assert not commits.commit_block_batch(spark, tables, root, "b2", fail_before_commit=True)
+    assert {n: commits.read_committed(spark, root, n).count() for n in tables} == first
 
 
 def test_appending_twice_doubles_every_row(spark, sf001):
