@@ -244,31 +244,57 @@ def test_node_transport_fetches_each_range_once(spark):
     assert transport.head_function()() == 139
 
 
-def test_stream_ingest_batch_replay_changes_nothing(spark, sf001):
+class _Failing:
+    """A transport that stops working after some ranges."""
+
+    def __init__(self, inner, ranges):
+        self.inner, self.left, self.asked = inner, ranges, []
+
+    def fetch(self, spark, low, high, batch=40):
+        if not self.left:
+            raise ConnectionError("made up for the test")
+        self.left -= 1
+        self.asked.append((low, high))
+        return self.inner.fetch(spark, low, high, batch)
+
+
+def test_stream_ingest_commits_bounded_ranges_and_resumes(spark, sf001):
+    from chainlens.operators import coverage as G
+    from chainlens.operators import ingest as I
+    from chainlens.operators import reports as Q
     from chainlens.streaming import ingest as SI
 
     t = Tables(spark, sf001)
     transport = PT.table_transport(t)
     low, high = transport.bounds()
+    step = (high - low) // 4 + 1
     numbers = spark.range(low, high + 1).withColumnRenamed("id", "number")
     root = _scratch()
-    seen = []
-    for _ in range(2):  # the same batch id twice, as after a restart
+
+    def run(node):
         SI.ingest_batch(
-            numbers, 0, transport, t.abi_responses, t.call_results, t.contract_versions, t.saved_progress,
-            t.chain_blocks, root, base_version=10**6,
+            numbers, node, t.abi_responses, t.call_results, t.contract_versions, t.saved_progress, t.chain_blocks, root,
+            base_version=10**6, blocks_per_commit=step,
         )
-        seen.append(
-            (
-                {n: SI.committed(spark, root, n).count() for n in SI.CHAIN_TABLES},
-                sorted(map(repr, SI.current_contracts(spark, root, t.contract_versions).collect())),
-                SI.contract_versions(spark, root, t.contract_versions).count(),
-                sorted(map(repr, SI.current_progress(spark, root, t.saved_progress).collect())),
-            )
+        return (
+            {n: SI.committed(spark, root, n).count() for n in SI.CHAIN_TABLES},
+            sorted(map(repr, SI.contract_versions(spark, root, t.contract_versions).collect())),
+            sorted(map(repr, SI.current_progress(spark, root, t.saved_progress).collect())),
         )
-    assert seen[0] == seen[1]
-    want = {r[0]: r[1] for r in duck(sf001).sql(PS.COMMIT_BLOCK_BATCH_SQL).fetchall()}
-    assert seen[0][0] == want
+
+    with pytest.raises(ConnectionError):
+        run(_Failing(transport, 2))
+    rest = _Failing(transport, 9)
+    first = run(rest)
+    assert [a for a, _ in rest.asked] == [low + 2 * step, low + 3 * step]
+    assert run(_Failing(transport, 0)) == first
+    assert first[0] == {r[0]: r[1] for r in duck(sf001).sql(PS.COMMIT_BLOCK_BATCH_SQL).fetchall()}
+
+    # Reports read the streamed tables as they read those of one batch, and progress is that over all blocks.
+    whole = I.ingest_block_range(PD.raw_batch(t), t.contract_versions)
+    assert assert_frames_same(Q.monthly_events(SI.committed(spark, root, "logs")), Q.monthly_events(whole["logs"])) > 0
+    blocks = t.chain_blocks.select(*I.BLOCK_COLUMNS).unionByName(SI.committed(spark, root, "blocks").select(*I.BLOCK_COLUMNS))
+    assert assert_frames_same(SI.current_progress(spark, root, t.saved_progress), G.advance_progress(t.saved_progress, blocks)) > 0
 
 
 def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
@@ -281,7 +307,7 @@ def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
     numbers = spark.range(low, low + 5).withColumnRenamed("id", "number")
     none = t.saved_progress.limit(0)
     SI.ingest_batch(
-        numbers, 0, transport, t.abi_responses, t.call_results, t.contract_versions, none, t.chain_blocks.limit(0), root
+        numbers, transport, t.abi_responses, t.call_results, t.contract_versions, none, t.chain_blocks.limit(0), root
     )
     saved = SI.current_progress(spark, root, none).collect()
     stored = {r[0] for r in SI.committed(spark, root, "blocks").select("number").collect()}
@@ -289,6 +315,34 @@ def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
     assert set(range(saved[0]["low_block"], saved[0]["hi_block"] + 1)) <= stored
 
 
+def test_empty_stored_chain(spark, sf001):
+    from chainlens.plans import contracts as PC
+    from chainlens.plans import tokens as PK
+
+    t = Tables(spark, sf001)
+    path = _scratch()
+    stored = sinks.write_chain_tables({"blocks": t.chain_blocks.limit(0), "transactions": t.chain_txs.limit(0), "logs": t.chain_logs.limit(0)}, path)
+    txs = sinks.read_facts(spark, stored["transactions"])
+    assert txs.count() == 0 and PC.reject_stored(txs, t.tx_rejections, stored["transactions"]).count() == 0
+    PK.append_new_blocks(spark, path, PD.raw_batch(t), t.contract_versions)
+    assert sinks.read_facts(spark, stored["blocks"]).count() == S.read_blocks(t.raw_blocks).count()
+
+
+def test_token_accounts_are_ranked_by_raw_totals(spark):
+    import datetime as dt
+
+    from chainlens.operators.tokens import token_top_accounts
+
+    params = "array<struct<name:string,seq:int,value_string:string,value_double:double>>"
+    rows = [
+        ("t", "Transfer", -1, [("from", 0, a, 0.0), ("to", 1, "0xc", 0.0), ("value", 2, "", v)], dt.datetime(2021, 12, 2), dt.date(2021, 12, 1))
+        for a, v in (("0xa", 1.2e6), ("0xb", 1.9e6))
+    ]
+    logs = spark.createDataFrame(rows, f"address string, event string, removed int, params {params}, block_time timestamp, block_month date")
+    got = {r["account"]: r["sent_amount"] for r in token_top_accounts(logs, "t", dt.date(2021, 12, 1), 6, k=1).collect()}
+    assert got == {"b": 1.0, "c": 0.0}
+
+
 def test_backfill_takes_older_blocks_below_the_stored_chain(spark, sf001):
     from chainlens.functions.columns import hex_to_long
 
