@@ -10,15 +10,17 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Elements whose content is never text of the page.
-UNSEEN = ("script", "style", "noscript", "template", "svg", "iframe", "textarea", "select", "title", "button", "canvas", "object")
+#: Elements whose content is never text of the page; that of the first ones is no markup either.
+RAW = frozenset("script style textarea title iframe noscript".split())
+UNSEEN = RAW | frozenset("template svg select button canvas object".split())
 #: Elements that end a block of text.
 BREAKS = frozenset(
     "address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " head header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements that may hold other blocks, so that their ends are followed.
-HOLDERS = BREAKS - frozenset("br hr p li dd dt option h1 h2 h3 h4 h5 h6".split())
+#: Breaks that hold one block of text each, and elements without content.
+LINES = frozenset("p li dd dt option h1 h2 h3 h4 h5 h6".split())
+EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements, and words in classes, ids and roles, that tell what a part of a page is for.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog header fieldset".split())
 MAIN_TAGS = frozenset("article main".split())
@@ -27,16 +29,19 @@ ASIDE_WORDS = frozenset(
     " copyright disclaimer disqus dialog footer form gdpr header login menu meta modal nav navbar navigation newsletter notice pager pagination popup privacy promo recommended related reply replies"
     " search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar topbar widget widgets".split()
 )
+#: Side words that tell nothing on a line or on words inside one, such as a heading of class ``header``.
+LOOSE_WORDS = frozenset("alert author banner byline copyright disclaimer form header login meta search skip social tags widget widgets".split())
 MAIN_WORDS = frozenset("article articlebody body content entry main post story text".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    rf"|<({'|'.join(UNSEEN)})(?=[\s/>])(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</\1\s*+>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|</?[a-z!?][^>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
 )
-_NAMED = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_BREAK = re.compile(rf"</?(?:{'|'.join(sorted(BREAKS))})(?=[\s/>])", re.IGNORECASE)
+_SAME = {tag: re.compile(rf"<(/{'' if tag in RAW else '?'}){tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in UNSEEN}
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
 _HAS = re.compile(r"\b(?:with|without|has|no)[-_][\w-]+")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -58,21 +63,42 @@ def _part(tag: str, attributes: str, outer: int) -> int:
     Names of the page's body, and what a name has or lacks, as in ``with-sidebar``, tell
     nothing. A word for a side part outweighs one for the main part, as in ``article-footer``.
     """
-    told = 0
-    for names in _NAMED.findall(attributes) if attributes and tag not in ("body", "html") else ():
-        for name in "".join(names).split():
-            for word in _NAME.findall(_HAS.sub("", name)):
-                told = -1 if word.lower() in ASIDE_WORDS else 1 if word.lower() in MAIN_WORDS and told >= 0 else told
+    told, small = 0, tag not in BREAKS or tag in LINES
+    for attribute, *value in _ATTRIBUTE.findall(attributes) if attributes and tag not in ("body", "html") else ():
+        if attribute.lower() not in ("class", "id", "role"):
+            continue
+        for name in "".join(value).split():
+            for word in map(str.lower, _NAME.findall(_HAS.sub("", name))):
+                if word in ASIDE_WORDS and not (small and word in LOOSE_WORDS):
+                    told = -1
+                elif word in MAIN_WORDS and told >= 0 and not small:
+                    told = 1
     if outer < 0 or told < 0 or tag in ASIDE_TAGS:
         return -1
     return 1 if told > 0 or tag in MAIN_TAGS else outer
 
 
+def _end_of_unseen(html: str, tag: str, at: int, unended: set[str]) -> int:
+    """Where the content of an unseen element ends that begins at ``at``: at its end tag, without one at the next block."""
+    end = None if tag in unended else _SAME[tag].search(html, at)
+    if end and end[1]:
+        return end.end()
+    if not end:
+        unended.add(tag)
+    block = _BREAK.search(html, at)
+    return block.start() if block else len(html)
+
+
 def blocks(html: str) -> list[Block]:
-    """Text blocks in page order. White space inside a block is one space; character references are decoded."""
+    """Text blocks in page order. White space inside a block is one space; character references are decoded.
+
+    A self-closing tag has no content. A line ends where the next block begins, an element inside
+    a line with that line. Words inside a line that belong to an advert or the like are a block of their own.
+    """
     out: list[Block] = []
     open_: list[tuple[str, int]] = []
     text: list[str] = []
+    unended: set[str] = set()
     linked, link, heading, at = 0, False, 0, 0
 
     def end() -> None:
@@ -83,28 +109,46 @@ def blocks(html: str) -> list[Block]:
         text.clear()
         linked = 0
 
-    for m in _TOKEN.finditer(html):
+    def close(tag: str) -> None:
+        if any(t == tag for t, _ in open_):
+            while open_.pop()[0] != tag:
+                pass
+
+    while m := _TOKEN.search(html, at):
         if m.start() > at:
             piece = html[at : m.start()]
             text.append(piece)
             linked += len(piece.split()) if link else 0
         at = m.end()
-        tag = (m[3] or "").lower()
-        if m[1]:
+        tag = (m[2] or "").lower()
+        empty = tag in EMPTY or (m[3] or "").endswith("/")
+        if tag in UNSEEN:
             text.append(" ")
+            if not m[1] and not empty:
+                at = _end_of_unseen(html, tag, at, unended)
+            continue
         if tag == "a":
-            link = not m[2]
+            link = not m[1] and not empty
+        outer = open_[-1][1] if open_ else 0
         if tag not in BREAKS:
+            if m[1] and open_ and open_[-1][0] == tag:
+                end()
+                open_.pop()
+            elif m[3] and not m[1] and not empty and outer >= 0 and _part(tag, m[3], outer) < 0:
+                end()
+                open_.append((tag, -1))
+            elif not m[1] and open_ and open_[-1][0] == tag:  # of two equal elements the inner one ends first
+                open_.append((tag, outer))
             continue
         end()
-        heading = int(len(tag) == 2 and tag[0] == "h" and tag != "hr" and not m[2])
-        if tag not in HOLDERS:
-            continue
-        if not m[2]:
-            open_.append((tag, _part(tag, m[4], open_[-1][1] if open_ else 0)))
-        elif any(t == tag for t, _ in open_):
-            while open_.pop()[0] != tag:
-                pass
+        heading = int(len(tag) == 2 and tag[0] == "h" and tag != "hr" and not m[1])
+        if m[1]:
+            close(tag)
+        elif not empty:
+            lines = [i for i, (t, _) in enumerate(open_) if t in LINES]
+            if lines and (open_[lines[-1]][0] == "p" or tag in LINES and all(t not in BREAKS or t in LINES for t, _ in open_[lines[-1] :])):
+                del open_[lines[-1] :]
+            open_.append((tag, _part(tag, m[3], open_[-1][1] if open_ else 0)))
     text.append(html[at:])
     end()
     return out

@@ -66,6 +66,20 @@ def test_extraction(spark):
     assert got[2] == got[3] == "" and got[4] == rows[4]
 
 
+@pytest.mark.parametrize("inside", [
+    "<svg/>", "<svg width='1' />", "<p><button>Go<p>", "<p class='advert'>Buy now</p>", "<span class='ad'>Buy <span>now</span></span>", "<p class=ad>Buy<p>",
+    "<script src='a.js'/>", "<select><option>One<option>Two</select>", "<button><div>Share</div></button>", "<script>w('<script>'); x</script>", "<div data-role='menu'></div>", "<ul><li class='share'>Send<li class='ad'>Buy</ul>",
+])
+def test_odd_markup_takes_no_more_than_itself(inside):
+    tree = extraction.labelled_tree()
+    page = f"<body><nav>Home</nav><article data-role='menu' title='x class=menu'><h1 class='header'>Head line</h1><p>First words.</p>{inside}<p>Last <em class='tags'>words</em>.</p><ul><li>one<li>two</ul></article><footer>Us</footer>"
+    assert extraction.main_text(page, tree) == "Head line First words. Last words. one two"
+
+
+def test_many_unended_elements_take_linear_time():
+    assert extraction.main_text("<article>" + "<button>x<script>y<p>word" * 20_000, extraction.labelled_tree()).split() == ["word"] * 20_000
+
+
 def test_unigram_scores_and_normalised_model(spark):
     texts = [prose(i, 30) for i in range(40)] + ODD
     docs = spark.createDataFrame(list(enumerate(texts)) + [(None, "a b"), (3, texts[3])], "doc_id long, text string")
