@@ -10,8 +10,8 @@ from chainlens.llm.text import replacing
 
 #: Share of a site's pages above which a line counts as boilerplate.
 RATIO = 0.1
-#: Pages on which a line must stand at least, so that small sites keep their text.
-LEAST_PAGES = 3
+#: Pages on which a line must stand at least, so that a site of one page keeps its text.
+LEAST_PAGES = 2
 
 _UNSEEN = r"(?is)<(script|style|noscript|template)\b.*?</\1\s*>|<!--.*?-->"
 _BREAKS = r"(?i)</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figcaption|figure|footer|form|h[1-6]|head|header|hr|html|li|main|nav|ol|option|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>"

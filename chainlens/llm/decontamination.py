@@ -15,6 +15,10 @@ from chainlens.session import ship_package
 
 #: Patterns of neighbouring words; only those at a 1 are hashed, so the others may differ.
 SEEDS = ("11111", "111101", "110111", "1101011", "10110011")
+#: Patterns for items of few words only, with the words that those have at most: one may differ in five or six, none in fewer.
+SHORT_SEEDS = {"1111": 6, "11101": 6, "11011": 6, "10111": 6, "111": 3, "11": 2, "1": 1}
+#: Words up to which an item is so common that it only counts as a whole document.
+COMMON_WORDS = 2
 #: Share of an item's words that must stand in the document, in place.
 OVERLAP = 0.8
 #: Bytes of benchmark text that one pass over the documents looks for.
@@ -50,15 +54,17 @@ class Passages:
 
 
 def index_passages(items: pd.DataFrame) -> Passages:
-    """Index ``items(item, text)``. Items of fewer than five words are too short to tell and are left out."""
+    """Index ``items(item, text)``. Where an item repeats itself, the first and last place of a seed stand for all."""
     words, n = hash_words(passage_words(items["text"])) if len(items) else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     start = np.concatenate(([0], np.cumsum(n)))
     seeds, filters = [], []
-    for seed in SEEDS:
-        found = [seed_hashes(words[a:b], seed) for a, b in zip(start, start[1:])]
-        h = np.concatenate([np.zeros(0, np.uint64), *found])
-        of = np.repeat(np.arange(len(found)), [len(f) for f in found])
-        at = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(f)) for f in found]])
+    for seed in (*SEEDS, *SHORT_SEEDS):
+        most = SHORT_SEEDS.get(seed, len(words))
+        found = [seed_hashes(words[a:b], seed) if b - a <= most else np.zeros(0, np.uint64) for a, b in zip(start, start[1:])]
+        places = [np.union1d(np.unique(f, return_index=True)[1], len(f) - 1 - np.unique(f[::-1], return_index=True)[1]).astype(np.int64) for f in found]
+        h = np.concatenate([np.zeros(0, np.uint64), *[f[p] for f, p in zip(found, places)]])
+        of = np.repeat(np.arange(len(found)), [len(p) for p in places])
+        at = np.concatenate([np.zeros(0, np.int64), *places])
         order = np.argsort(h, kind="stable")
         seeds.append((h[order], of[order], at[order]))
         bits = np.zeros(1 << max(16, (16 * len(h)).bit_length()), bool)
@@ -75,7 +81,9 @@ def find_passages(p: Passages, words: np.ndarray, n: np.ndarray, overlap: float
     """
     ends = np.cumsum(n)
     laid: set[tuple[int, int, int]] = set()
-    for seed, (hashes, of, at), bits in zip(SEEDS, p.seeds, p.filters):
+    for seed, (hashes, of, at), bits in zip((*SEEDS, *SHORT_SEEDS), p.seeds, p.filters):
+        if not len(hashes):
+            continue
         h = seed_hashes(words, seed)
         maybe = np.flatnonzero(bits[h & np.uint64(len(bits) - 1)])
         low, high = np.searchsorted(hashes, h[maybe]), np.searchsorted(hashes, h[maybe], "right")
@@ -95,7 +103,7 @@ def find_passages(p: Passages, words: np.ndarray, n: np.ndarray, overlap: float
         for _, _, at in group:
             a, b = max(at, begun), min(at + len(own), ended)
             same[a - at : b - at] |= words[a:b] == own[a - at : b - at]
-        if same.mean() >= overlap:
+        if same.mean() >= overlap and (len(own) > COMMON_WORDS or n[doc] == len(own)):
             found.append((doc, p.item[item], max(0, int(first - begun)), float(same.mean())))
         group.clear()
 
@@ -112,7 +120,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
     """``(id, text_hash, item_id, first_word, overlap)`` for each benchmark item found in a document.
 
     An item is found where at least ``overlap`` of its words stand in the document in the same
-    places, whatever the case and ASCII punctuation. The benchmark is read in parts of
+    places, whatever the case and ASCII punctuation; one of one or two words only where it is the whole document. The benchmark is read in parts of
     about ``PASS_BYTES``; each part goes to every task, and one pass over the documents looks for
     it. Null texts hold nothing. Empty tables give an empty one.
     """

@@ -6,6 +6,7 @@ import collections
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,11 +117,12 @@ def test_language_model_learns_from_every_place(spark):
 
 
 def test_site_lines(spark):
-    rows = [(f"http://A.example/{i}", f"<p>Menu</p><p>text {i}</p><p>Menu</p>", "x") for i in range(20)] + [("http://b.example", "<p>Menu</p>", "y"), (None, None, None), ("bad", "", "")]
+    rows = [(f"http://A.example/{i}", f"<p>Menu</p><p>text {i}</p><p>Menu</p>", "x") for i in range(20)] + [("http://b.example", "<p>Menu</p>", "y"), ("http://c.example/1", "Top<p>one", ""), ("http://c.example/2", "Top<p>two", ""), (None, None, None), ("bad", "", "")]
     pages = spark.createDataFrame(rows, "url string, html string, text string")
     got = boilerplate.drop_site_lines(pages, boilerplate.host_of(F.col("url")), boilerplate.html_lines(F.col("html")))
     found = {r["url"]: (r["text"], r["n_lines"], r["n_dropped"]) for r in got.collect()}
     assert found["http://A.example/7"] == ("text 7", 3, 2)
+    assert found["http://c.example/1"] == ("one", 2, 1) and found["http://c.example/2"] == ("two", 2, 1)
     assert found["http://b.example"] == ("Menu", 1, 0) and found[None] == found["bad"] == ("", 0, 0)
     assert boilerplate.drop_site_lines(pages.limit(0), F.col("url"), F.col("html")).count() == 0
 
@@ -139,3 +141,22 @@ def test_benchmark_passages(spark):
     assert kept.columns == df.columns and {r["doc_id"] for r in kept.collect()} == {2, 5, *range(10, 16)}
     assert decontamination.drop_contaminated(df, benchmark.limit(0)).count() == len(rows)
     assert decontamination.contaminated(df.limit(0), benchmark).count() == 0
+
+
+def test_items_with_a_replaced_word_are_found():
+    for n in range(1, 21):
+        item = prose(n, n).split()
+        index = decontamination.index_passages(pd.DataFrame({"item": [n], "text": [" ".join(item)]}))
+        for i in range(n + 1):
+            changed = [w if k != i else "zz" for k, w in enumerate(item)]
+            around = ["before"] * 3 + changed + ["after"] * 3 if n > decontamination.COMMON_WORDS else changed
+            found = decontamination.find_passages(index, *hash_words([" ".join(around).encode()]))
+            same = n - (i < n)
+            assert [f[:2] for f in found] == ([(0, n)] if same >= 0.8 * n else []), (n, i)
+
+
+def test_repetitive_items_take_few_places():
+    item = " ".join(["a", "b"] * 200)
+    index = decontamination.index_passages(pd.DataFrame({"item": [1], "text": [item]}))
+    assert all(len(h) <= 4 for h, _, _ in index.seeds)
+    assert decontamination.find_passages(index, *hash_words([("c " * 50 + item).encode()]))[0][:2] == (0, 1)
