@@ -9,8 +9,9 @@ The lookups are joins that run before any Python:
    signatures (a fixed 42 rows) on the selector or topic, and join the per-contract
    catalog on (address, selector); Spark picks broadcast or shuffle for that one
    by its measured size, and AQE splits a hot contract's partition.
-3. One Arrow-batched UDF then applies the decoding rules to the joined row; it is
-   given the payload only when there is an entry to decode it with.
+3. One Arrow UDF then applies the decoding rules to the joined rows; it is given the
+   payload only when there is an entry to decode it with. Rows of one entry whose
+   arguments take a word each are read as columns, others one by one.
 
 The rules (standard signatures first, then the called contract's ABI):
 
@@ -27,12 +28,17 @@ and arguments (event).
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from chainlens.functions import abi
+from chainlens.functions.abi_columns import read_words, word_places
 from chainlens.functions.keccak import keccak256
 from chainlens.functions.standard import standard_entries
 from chainlens.operators.contracts import latest_contracts
@@ -184,30 +190,63 @@ def decode_call_row(input_len, no_recipient, payload, std_name, std_inputs, own_
     return name, params, None if standard else "event"
 
 
-def _none(v):
-    """A pandas cell as a Python value, with missing values as None."""
-    if v is None or (isinstance(v, float) and pd.isna(v)):
-        return None
-    return v
+def _decode_batch(names: pa.Array, inputs: pa.Array, outcomes: pa.Array, text: pa.Array, usable: pa.Array, topics: np.ndarray | None, row) -> pa.Array:
+    """Decoded calls or logs of one Arrow batch.
 
-
-@F.pandas_udf(_DECODED)
+    Usable rows are grouped by their ABI entry; those whose arguments take one word each are read as columns.
+    ``row(i)`` decodes any other row by itself. ``topics`` counts the topics of logs that hold arguments.
+    """
+    kind, pieces, done = to_arrow_type(_DECODED), [], np.zeros(len(names), bool)
+    usable, length = usable.fill_null(False).to_numpy(zero_copy_only=False), pc.utf8_length(text).fill_null(-1).to_numpy(zero_copy_only=False)
+    entries = inputs.dictionary_encode()
+    codes = entries.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    for code, declared in enumerate(entries.dictionary.to_pylist()):
+        try:
+            own = abi.parse_inputs(declared)
+        except (abi.DecodeError, ValueError, TypeError, AttributeError, RecursionError):
+            continue
+        places = word_places(own, topics is not None)
+        if not places:
+            continue
+        fits = usable & (codes == code) & (length == 2 * abi.WORD * len(places))
+        if topics is not None:
+            fits &= topics == sum(i.indexed for i in own)
+        at = np.flatnonzero(fits)
+        if not len(at):
+            continue
+        params, good = read_words(own, places, text.take(pa.array(at)))
+        at, params = at[good], params.filter(pa.array(good))
+        done[at] = True
+        taken = pa.array(at)
+        pieces.append((at, pa.StructArray.from_arrays([names.take(taken), params, outcomes.take(taken)], names=["name", "params", "outcome"]).cast(kind)))
+    rest = np.flatnonzero(~done)
+    single = [dict(zip(("name", "params", "outcome"), row(i))) for i in rest.tolist()]
+    pieces.append((rest, pa.array(single, kind)))
+    order = np.argsort(np.concatenate([at for at, _ in pieces]), kind="stable")
+    return pa.concat_arrays([p for _, p in pieces]).take(pa.array(order))
+
+
+def _entry(std_name: pa.Array, std_inputs: pa.Array, own_name: pa.Array, own_inputs: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+    """Name, inputs and outcome if it decodes: the standard signature's where there is one, else the contract's."""
+    standard = std_name.is_valid()
+    events = pc.if_else(standard, pa.scalar(None, pa.string()), "event")
+    return pc.if_else(standard, std_name, own_name), pc.if_else(standard, std_inputs, own_inputs), events
+
+
+@F.arrow_udf(_DECODED)
 def _decode_calls(
-    input_len: pd.Series,
-    no_recipient: pd.Series,
-    payload: pd.Series,
-    std_name: pd.Series,
-    std_inputs: pd.Series,
-    own_name: pd.Series,
-    own_inputs: pd.Series,
-) -> pd.DataFrame:
-    rows = [
-        decode_call_row(_none(a), bool(b), _none(c), _none(d), _none(e), _none(f), _none(g))
-        for a, b, c, d, e, f, g in zip(
-            input_len, no_recipient, payload, std_name, std_inputs, own_name, own_inputs
-        )
-    ]
-    return pd.DataFrame(rows, columns=["name", "params", "outcome"])
+    input_len: pa.Array,
+    no_recipient: pa.Array,
+    payload: pa.Array,
+    std_name: pa.Array,
+    std_inputs: pa.Array,
+    own_name: pa.Array,
+    own_inputs: pa.Array,
+) -> pa.Array:
+    columns = (input_len, no_recipient, payload, std_name, std_inputs, own_name, own_inputs)
+    names, inputs, outcomes = _entry(*columns[3:])
+    usable = pc.and_(pc.and_(pc.greater(input_len, 4), pc.invert(no_recipient)), names.is_valid())
+    return _decode_batch(names, inputs, outcomes, payload, usable, None, lambda i: decode_call_row(*[c[i].as_py() for c in columns]))
 
 
 def decode_transactions(txs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -266,23 +305,24 @@ def decode_log_row(topic_count, topics, data, std_name, std_inputs, own_name, ow
         return own_name, [], "error"
 
 
-@F.pandas_udf(_DECODED)
+@F.arrow_udf(_DECODED)
 def _decode_logs(
-    topic_count: pd.Series,
-    topics: pd.Series,
-    data: pd.Series,
-    std_name: pd.Series,
-    std_inputs: pd.Series,
-    own_name: pd.Series,
-    own_inputs: pd.Series,
-) -> pd.DataFrame:
-    rows = [
-        decode_log_row(
-            _none(n), None if t is None else list(t), _none(d), _none(a), _none(b), _none(c), _none(e)
-        )
-        for n, t, d, a, b, c, e in zip(topic_count, topics, data, std_name, std_inputs, own_name, own_inputs)
-    ]
-    return pd.DataFrame(rows, columns=["name", "params", "outcome"])
+    topic_count: pa.Array,
+    topics: pa.Array,
+    data: pa.Array,
+    std_name: pa.Array,
+    std_inputs: pa.Array,
+    own_name: pa.Array,
+    own_inputs: pa.Array,
+) -> pa.Array:
+    columns = (topic_count, topics, data, std_name, std_inputs, own_name, own_inputs)
+    names, inputs, outcomes = _entry(*columns[3:])
+    whole = pc.all(pc.equal(pc.utf8_length(topics.flatten()), 2 * abi.WORD)).as_py() is not False
+    usable = pc.and_(pc.and_(pc.greater(topic_count, 0), names.is_valid()), whole)
+    words = pc.utf8_slice_codeunits(pc.binary_join(topics, ""), 2 * abi.WORD, 1 << 30)
+    indexed = topic_count.fill_null(0).to_numpy(zero_copy_only=False) - 1
+    text = pc.binary_join_element_wise(words, data.fill_null(""), "")
+    return _decode_batch(names, inputs, outcomes, text, usable, indexed, lambda i: decode_log_row(*[c[i].as_py() for c in columns]))
 
 
 def decode_logs(logs: DataFrame, catalog: DataFrame) -> DataFrame:
