@@ -108,10 +108,10 @@ def ingest_block_range(
     fresh = new_contracts(first_txs, first_logs, current, raw).checkpoint()
     fresh_catalog = D.signature_catalog(fresh, latest=False)
     fresh_keys = fresh.select("address")
-    again_txs = D.decode_transactions(
-        txs.join(fresh_keys.withColumnRenamed("address", "to_address"), "to_address", "left_semi"), fresh_catalog
-    )
-    again_logs = D.decode_logs(logs.join(fresh_keys, "address", "left_semi"), fresh_catalog)
+    # The decoded rows kept their payloads, so nothing raw is read again.
+    called = first_txs.join(fresh_keys.withColumnRenamed("address", "to_address"), "to_address", "left_semi")
+    again_txs = D.decode_transactions(called.select(*txs.columns), fresh_catalog)
+    again_logs = D.decode_logs(first_logs.join(fresh_keys, "address", "left_semi").select(*logs.columns), fresh_catalog)
     dec_txs = first_txs.join(
         fresh_keys.withColumnRenamed("address", "to_address"), "to_address", "left_anti"
     ).unionByName(again_txs)

@@ -193,6 +193,41 @@ def test_ingest_decodes_contracts_first_seen_in_the_batch(spark, sf001, odd):
             assert calls.count() == 0 or named > 0
 
 
+def test_ingest_moves_activity_dates_by_what_decodes(spark):
+    import datetime as dt
+
+    from chainlens.functions.keccak import selector, topic
+    from chainlens.operators import ingest as I
+    from chainlens.sources import node as N
+
+    # Made-up contracts, one for each way that a call or log can decode, all with the same ABI.
+    abi = '[{"type":"function","name":"own","inputs":[{"name":"n","type":"uint256"}]},{"type":"event","name":"Own","inputs":[{"name":"n","type":"uint256"}]}]'
+    one, own, event = f"{1:064x}", selector("own(uint256)"), topic("Own(uint256)")
+    calls = {
+        "short": ("12", None), "unknown call": ("deadbeef" + one, "error"), "name only": (own, None), "cut": (own + one[:-2], "error"), "good": (own + one, "event"),
+        "failed": (own + one, "event"), "standard cut": (selector("transfer(address,uint256)") + one, None), "standard": (selector("transfer(address,uint256)") + one + one, None),
+    }
+    logs = {
+        "no topic": ([], "", None), "standard log": ([topic("Transfer(address,address,uint256)"), one, one], one, None), "unknown log": (["ab" * 32], one, "error"),
+        "cut log": ([event], one[:-2], "error"), "good log": ([event], one, "event"), "removed log": ([event], one, "event"),
+    }
+    address = {name: f"{i + 1:040x}" for i, name in enumerate([*calls, *logs])}
+    at = dt.datetime(2022, 1, 5, 7, tzinfo=dt.timezone.utc)
+    txs = [(f"0x{i + 1:064x}", "0x5", hex(i), "0x" + "bb" * 20, "0x" + address[n], "0x" + data, "0x1", "0x1", "0x0", "0x0") for i, (n, (data, _)) in enumerate(calls.items())]
+    blocks = spark.createDataFrame([("0xaa", "0x5", "0xa9", "0x" + "cc" * 20, "0x1", "0x1", "0x1", hex(int(at.timestamp())), txs)], N.RAW_BLOCK_SCHEMA)
+    receipts = spark.createDataFrame([(t[0], "0xaa", "0x0" if t[4].endswith(address["failed"]) else "0x1", "0x1") for t in txs], N.RAW_RECEIPT_SCHEMA)
+    heard = [("0xaa", "0x5", hex(i), "0x0", txs[0][0], "0x" + address[n], n == "removed log", ["0x" + t for t in topics], "0x" + data) for i, (n, (topics, data, _)) in enumerate(logs.items())]
+    nothing = spark.createDataFrame([], "address string, body string, fetched_at timestamp"), spark.createDataFrame([], "address string, function string, result string")
+    before, never, day = dt.date(2021, 1, 1), dt.date(1970, 1, 1), dt.date(2022, 1, 5)
+    known = [(a, n, "", 0, 0.0, before, never, abi, 1) for n, a in address.items()]
+    contracts = spark.createDataFrame(known, "address string, name string, symbol string, decimals int, total_supply double, last_event_date date, last_error_date date, abi string, version long")
+    tables = I.ingest_block_range(I.RawBatch(blocks, receipts, spark.createDataFrame(heard, N.RAW_LOG_SCHEMA), *nothing), contracts)
+    got = {r["name"]: (r["last_event_date"], r["last_error_date"]) for r in tables["contracts"].collect()}
+    outcomes = {n: v[-1] for n, v in (calls | logs).items()}
+    assert got == {n: (day, day if o == "error" else never) for n, o in outcomes.items() if o}
+    assert tables["transactions"].count() == len(calls) - 1 and tables["logs"].count() == len(logs) - 1
+
+
 def test_node_transport_fetches_each_range_once(spark):
     from chainlens.sources import node as N
 
