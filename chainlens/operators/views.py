@@ -17,6 +17,7 @@ from chainlens.operators.corrections import collapse_signed
 WIDE_NAME_BYTES = 256
 WIDE_STRING_BYTES = 4096
 WIDE_ABI_BYTES = 31744
+WIDE_PAYLOAD_BYTES = 16_384
 WIDE_SLOTS = 5
 
 
@@ -216,8 +217,18 @@ def _slots() -> list[Column]:
     return cols
 
 
-def wide_transactions(txs: DataFrame) -> DataFrame:
-    """Live transactions in the warehouse layout: 28 columns with five argument slots."""
+def payload_to_keep(payload: Column | str) -> Column:
+    """Raw hex of a call or log whose arguments the slots don't hold whole, so that it can be decoded later; else ``''``.
+
+    That is where nothing was decoded or more arguments than there are slots. Payloads over 16,384 bytes are left out.
+    """
+    whole = F.size("params").between(1, WIDE_SLOTS)
+    hexed = F.coalesce(payload if isinstance(payload, Column) else F.col(payload), F.lit(""))
+    return F.when(whole | (F.length(hexed) > 2 * WIDE_PAYLOAD_BYTES), F.lit("")).otherwise(hexed)
+
+
+def wide_transactions(txs: DataFrame, *more: Column) -> DataFrame:
+    """Live transactions in the warehouse layout: 28 columns with five argument slots, and ``more`` after the time."""
     return txs.where(F.col("status") == 1).select(
         "hash",
         "block_number",
@@ -229,14 +240,15 @@ def wide_transactions(txs: DataFrame) -> DataFrame:
         "value",
         "nonce",
         "block_time",
+        *more,
         "method",
         F.size("params").cast("int").alias("args_len"),
         *_slots(),
     )
 
 
-def wide_logs(logs: DataFrame) -> DataFrame:
-    """Live logs in the warehouse layout: 24 columns with five argument slots."""
+def wide_logs(logs: DataFrame, *more: Column) -> DataFrame:
+    """Live logs in the warehouse layout: 22 columns with five argument slots, and ``more`` after the time."""
     return logs.where(F.col("removed") == -1).select(
         "block_number",
         "log_index",
@@ -244,6 +256,7 @@ def wide_logs(logs: DataFrame) -> DataFrame:
         "txn_hash",
         "address",
         "block_time",
+        *more,
         "event",
         F.size("params").cast("int").alias("args_len"),
         *_slots(),
