@@ -21,7 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.sources.sinks import CHAIN_SORT_KEYS, EMPTY, with_block_month
+from chainlens.sources.sinks import CHAIN_SORT_KEYS, EMPTY, lookup_filters, with_block_month
 
 COMMITS = "_commits"
 PACKED = "packed"
@@ -72,7 +72,8 @@ def _write(df: DataFrame, root: str, name: str, attempt: str, batch: Column) ->
     keys = [k for k in CHAIN_SORT_KEYS.get(name, []) if k in rows.columns]
     rows = rows.withColumn("attempt", F.lit(attempt)).withColumn("batch_id", batch)
     order = ["attempt", "batch_id", *months, *keys]
-    rows.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("append").partitionBy("attempt", "batch_id", *months).parquet(path)
+    sorted_ = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_.write.mode("append").options(**lookup_filters(rows)).partitionBy("attempt", "batch_id", *months).parquet(path)
     try:
         files = spark_files(df.sparkSession, os.path.join(path, f"attempt={attempt}"))
     except AnalysisException as err:  # no rows, no folder

@@ -39,6 +39,9 @@ CHAIN_SORT_KEYS = {
     "logs": ["address", "block_time", "block_number", "log_index"],
 }
 
+# Columns that single rows are looked up by, whatever the files are sorted by.
+LOOKUP_COLUMNS = ("hash", "txn_hash", "address", "to_address")
+
 VERSIONS = "_versions"
 EMPTY = "_empty"
 NULL_MARKER = "\\N"
@@ -54,6 +57,11 @@ def with_block_month(df: DataFrame) -> DataFrame:
     return df.withColumn("block_month", month_start("block_time"))
 
 
+def lookup_filters(df: DataFrame) -> dict[str, str]:
+    """Writer options that add a Bloom filter on each lookup column, so that a search for a few keys skips most row groups."""
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in LOOKUP_COLUMNS if c in df.columns}
+
+
 def append_facts(df: DataFrame, path: str, keys: list[str]) -> None:
     """Append one fact table partitioned by month and sorted by its keys."""
     rows = with_block_month(df)
@@ -63,6 +71,7 @@ def append_facts(df: DataFrame, path: str, keys: list[str]) -> None:
         rows.repartitionByRange("block_month", *keys)
         .sortWithinPartitions("block_month", *keys)
         .write.mode("append")
+        .options(**lookup_filters(rows))
         .partitionBy("block_month")
         .parquet(path)
     )
@@ -99,7 +108,7 @@ def replace_table(df: DataFrame, path: str, through: int | None = None) -> str:
     """
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(os.path.join(path, version))
+    df.write.options(**lookup_filters(df)).parquet(os.path.join(path, version))
     marker = spark.createDataFrame([(version, through)], "version string, through long")
     marker.coalesce(1).write.mode("append").json(os.path.join(path, VERSIONS))
     return version
