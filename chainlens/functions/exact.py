@@ -1,0 +1,69 @@
+"""Sums of doubles that are the same in any order.
+
+Adding doubles rounds after each step, so that a sum depends on how rows are spread and
+merged. Here each whole number is split into parts of 28 bits, the parts are added as
+longs, and only the finished total is rounded. Partial sums can be stored and added later.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+BITS = 28
+#: Enough for numbers below 2**280. A part's sum holds 2**35 rows; beyond that Spark reports an overflow.
+PARTS = 10
+
+
+def _split(x: Column) -> tuple[list[Column], Column]:
+    """The parts of ``x``, lowest first, with its sign, and ``x`` itself if it has none.
+
+    Numbers with a fraction, infinite ones and ``NaN`` have no parts and are added plainly.
+    """
+    splits = (F.abs(x) < 2.0 ** (BITS * PARTS)) & (x % 1.0 == 0.0)
+    whole = F.when(splits, x)
+    # A remainder by a power of two is exact, and the cast cuts off the lower parts.
+    return [(whole % 2.0 ** (BITS * (i + 1)) * 2.0 ** (-BITS * i)).cast("long") for i in range(PARTS)], F.when(~splits, x)
+
+
+def _state(parts: list[Column], other: Column) -> Column:
+    return F.struct(F.array(*parts).alias("parts"), other.alias("other"))
+
+
+def exact_sum(x: Column) -> Column:
+    """Aggregate: the partial sum of a column of doubles. Nulls are left out."""
+    parts, other = _split(x)
+    return _state([F.sum(p) for p in parts], F.sum(other))
+
+
+def add_sums(partial: Column) -> Column:
+    """Aggregate: the sum of partial sums."""
+    return _state([F.sum(partial["parts"][i]) for i in range(PARTS)], F.sum(partial["other"]))
+
+
+def as_sum(x: Column) -> Column:
+    """The partial sum of one double."""
+    return _state(*_split(x))
+
+
+def total(partial: Column) -> Column:
+    """The double that a partial sum stands for; null if it took in no number.
+
+    Carries are taken from the lowest part up, for the sum and for its negative: what is
+    left to carry tells the sign, and the one that isn't negative is read without cancellation.
+    """
+    start = F.struct(*[F.lit(v).cast(t).alias(n) for n, v, t in (("up", 0, "long"), ("plus", 0, "double"), ("down", 0, "long"), ("minus", 0, "double"), ("unit", 1, "double"))])
+
+    def add(done: Column, part: Column) -> Column:
+        up, down = done["up"] + part, done["down"] - part
+        return F.struct(
+            F.shiftright(up, BITS).alias("up"), (done["plus"] + up.bitwiseAND(F.lit(2**BITS - 1)) * done["unit"]).alias("plus"),
+            F.shiftright(down, BITS).alias("down"), (done["minus"] + down.bitwiseAND(F.lit(2**BITS - 1)) * done["unit"]).alias("minus"),
+            (done["unit"] * 2.0**BITS).alias("unit"),
+        )
+
+    def finish(done: Column) -> Column:
+        return F.when(done["up"] >= 0, done["plus"] + done["up"] * done["unit"]).otherwise(-(done["minus"] + done["down"] * done["unit"]))
+
+    value, other = F.aggregate(partial["parts"], start, add, finish), partial["other"]
+    return F.coalesce(value + other, value, other)

@@ -7,7 +7,8 @@ rows into one, rebuilding months of one and slicing one all read that descriptio
 Sums and maxima are both decomposable, so every rollup is a plain ``groupBy().agg()``
 that Spark runs as a partial (map-side) aggregate followed by one shuffle on the
 group keys. A hot contract or account is collapsed by the partial aggregate before
-the shuffle, so key skew does not reach the reducers.
+the shuffle, so key skew does not reach the reducers. Amounts are added exactly, so a
+rollup has the same amounts however its rows were split into tasks, batches or merges.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.functions.columns import month_floor, month_start, param_addr, param_num, utc_date
+from chainlens.functions.exact import add_sums, as_sum, exact_sum, total
 
 
 @dataclass(frozen=True)
@@ -193,56 +195,79 @@ def spec_of(name: str | RollupSpec) -> RollupSpec:
     return name if isinstance(name, RollupSpec) else ROLLUPS[name]
 
 
-def _agg_exprs(spec: RollupSpec, from_rows: bool) -> list[Column]:
+def _is_amount(m: Measure) -> bool:
+    """Whether a measure adds doubles, whose plain sum would depend on the order of rows."""
+    return m.kind == "sum" and m.dtype == "double"
+
+
+def _aggregates(spec: RollupSpec, partial: bool) -> list[Column]:
     out = []
     for m in spec.measures:
-        src = m.expr() if from_rows else F.col(m.name)
-        agg = F.sum(src) if m.kind == "sum" else F.max(src)
-        out.append(agg.cast(m.dtype).alias(m.name))
+        src = F.col(m.name)
+        if _is_amount(m):
+            agg = add_sums(src) if partial else exact_sum(src)
+        else:
+            agg = (F.sum(src) if m.kind == "sum" else F.max(src)).cast(m.dtype)
+        out.append(agg.alias(m.name))
     return out
 
 
-def build_rollup(name: str | RollupSpec, facts: DataFrame) -> DataFrame:
-    """The rollup of a fact table: one row per period and keys, zero-sum groups kept."""
+def partial_rollup(name: str | RollupSpec, facts: DataFrame) -> DataFrame:
+    """As ``build_rollup``, with amounts as partial sums, which later rows can be added to without rounding."""
     spec = spec_of(name)
     rows = facts.where(spec.where()) if spec.where else facts
     keyed = rows.select(
         spec.period_expr().alias(spec.period),
         *[expr().alias(k) for k, expr in spec.keys],
-        *[m.expr().alias(f"__m_{m.name}") for m in spec.measures],
+        *[m.expr().alias(m.name) for m in spec.measures],
     )
-    aggs = []
-    for m in spec.measures:
-        src = F.col(f"__m_{m.name}")
-        agg = F.sum(src) if m.kind == "sum" else F.max(src)
-        aggs.append(agg.cast(m.dtype).alias(m.name))
-    return keyed.groupBy(*spec.key_names).agg(*aggs).select(*spec.columns)
+    return keyed.groupBy(*spec.key_names).agg(*_aggregates(spec, False)).select(*spec.columns)
 
 
-def combine_rollups(name: str | RollupSpec, *parts: DataFrame) -> DataFrame:
-    """Re-aggregate rollup rows: sums add and maxima take the larger."""
+def finish_rollup(name: str | RollupSpec, partial: DataFrame) -> DataFrame:
+    """A rollup with its partial sums turned into amounts; one that has none stays as it is."""
     spec = spec_of(name)
-    union = parts[0].select(*spec.columns)
-    for p in parts[1:]:
-        union = union.unionByName(p.select(*spec.columns))
-    return union.groupBy(*spec.key_names).agg(*_agg_exprs(spec, False)).select(*spec.columns)
+    amounts = {m.name for m in spec.measures if _is_amount(m) and partial.schema[m.name].dataType.typeName() == "struct"}
+    return partial.select(*[total(F.col(c)).alias(c) if c in amounts else F.col(c) for c in spec.columns])
+
+
+def build_rollup(name: str | RollupSpec, facts: DataFrame) -> DataFrame:
+    """The rollup of a fact table: one row per period and keys, zero-sum groups kept."""
+    return finish_rollup(name, partial_rollup(name, facts))
+
+
+def combine_partial(name: str | RollupSpec, *parts: DataFrame) -> DataFrame:
+    """Rollups, partial or finished, as one partial rollup: sums add and maxima take the larger."""
+    spec = spec_of(name)
+    amounts = {m.name for m in spec.measures if _is_amount(m)}
+    union = None
+    for p in parts:
+        finished = {c for c in amounts if p.schema[c].dataType.typeName() != "struct"}
+        rows = p.select(*[as_sum(F.col(c)).alias(c) if c in finished else F.col(c) for c in spec.columns])
+        union = rows if union is None else union.unionByName(rows)
+    return union.groupBy(*spec.key_names).agg(*_aggregates(spec, True)).select(*spec.columns)
+
+
+def combine_rollups(name: str | RollupSpec, *parts: DataFrame) -> DataFrame:
+    """Rollups, partial or finished, as one finished rollup."""
+    return finish_rollup(name, combine_partial(name, *parts))
 
 
 def merge_rollup(name: str | RollupSpec, current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Fold new fact rows into a rollup. Equals the rollup of all rows together.
 
+    Amounts are equal to the last bit if ``current`` is partial; a finished rollup has rounded them.
     The new rows are aggregated first (partial and final), so only one row per group
     of the new batch meets the current rollup in the second aggregation.
     """
-    spec = spec_of(name)
-    return combine_rollups(spec, current, build_rollup(spec, new_rows))
+    return combine_rollups(name, current, partial_rollup(name, new_rows))
 
 
 def rollup_slice(name: str | RollupSpec, rollup: DataFrame, period) -> DataFrame:
-    """One day or month of a rollup, aggregated again over its other keys."""
+    """One day or month of a rollup, which has one row for each of its other keys."""
     spec = spec_of(name)
     rows = rollup.where(F.col(spec.period) == F.lit(period))
-    return rows.groupBy(*[k for k, _ in spec.keys]).agg(*_agg_exprs(spec, False))
+    return combine_rollups(spec, rows).drop(spec.period)
 
 
 def rollup_month(name: str | RollupSpec) -> Column:

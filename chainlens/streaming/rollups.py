@@ -9,7 +9,8 @@ and the streaming checkpoint makes sure no batch is skipped.
 A rollup is read as its compacted base plus the deltas of later batches,
 aggregated again (sums add, maxima take the larger). Every ``compact_every``
 batches the deltas are folded into a new base version, so a reader never
-re-aggregates more than that many deltas.
+re-aggregates more than that many deltas. Both hold amounts as partial sums, so the
+result equals a batch rollup of the same rows to the last bit.
 
 There is no watermark: a rollup row is never final, and late or backfilled rows
 (old blocks, late ``-1`` cancellations) always land in their own day or month.
@@ -82,7 +83,7 @@ def compact_rollup(spark: SparkSession, root: str, name: str, through: int) -> N
     """Fold every delta up to batch ``through`` into a new base version."""
     parts = _parts(spark, root, name, upto=through)
     if parts:
-        sinks.replace_table(R.combine_rollups(name, *parts), _base_path(root, name), through=through)
+        sinks.replace_table(R.combine_partial(name, *parts), _base_path(root, name), through=through)
 
 
 def apply_batch(
@@ -93,7 +94,7 @@ def apply_batch(
     rows = batch.persist()
     try:
         for spec in specs:
-            delta = R.build_rollup(spec, rows)
+            delta = R.partial_rollup(spec, rows)
             if sinks.current_version(spark, _base_path(root, spec.name)) is None:
                 # An empty base keeps the columns for readers until the rollup has rows.
                 sinks.replace_table(delta.limit(0), _base_path(root, spec.name), through=-1)

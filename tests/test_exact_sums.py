@@ -1,0 +1,66 @@
+"""Amounts of rollups are the same to the last bit however their rows are split."""
+
+from __future__ import annotations
+
+import math
+import os
+import random
+import tempfile
+from fractions import Fraction
+
+import pytest
+from pyspark.sql import functions as F
+
+from chainlens.functions.exact import add_sums, as_sum, exact_sum, total
+from chainlens.operators import rollups as R
+from chainlens.streaming import rollups as SR
+
+
+def amounts(seed, n=400):
+    rng = random.Random(seed)
+    return [rng.choice((-1, 1)) * float(rng.getrandbits(rng.randint(1, 256))) for _ in range(n)]
+
+
+@pytest.mark.parametrize("values", [
+    [2.0**256, 1.0, -(2.0**256)], [-1.0], [0.1], [-(2.0**200), 3.0], [0.0], [None, 5.0], [2.0**53, 1.0, 1.0], [1.5, -2.25],
+    amounts(1), amounts(2), [float(2**256 - 2**203)] * 300,
+])
+def test_sums_equal_the_exact_total(spark, values):
+    df = spark.createDataFrame([(v, i % 7) for i, v in enumerate(values)], "x double, part int")
+    whole = df.agg(total(exact_sum(F.col("x")))).first()[0]
+    split = df.groupBy("part").agg(exact_sum(F.col("x")).alias("s")).agg(total(add_sums(F.col("s")))).first()[0]
+    singles = df.select(as_sum(F.col("x")).alias("s")).agg(total(add_sums(F.col("s")))).first()[0]
+    exact = float(sum(Fraction(v) for v in values if v is not None))
+    assert whole == split == singles
+    assert abs(whole - exact) <= (math.ulp(exact) if abs(exact) >= 2**53 else 0)
+
+
+def test_numbers_without_parts(spark):
+    def result(*values):
+        return spark.createDataFrame([(v,) for v in values], "x double").agg(total(exact_sum(F.col("x")))).first()[0]
+
+    assert result(None) is None
+    assert result(1.0, math.inf) == math.inf
+    assert math.isnan(result(math.inf, -math.inf, 2.0)) and math.isnan(result(math.nan, 1.0))
+    assert result(1e300) == 1e300
+
+
+def test_batch_merged_and_streamed_rollups_are_equal_to_the_last_bit(spark, sf001):
+    name = "daily_token_events_by_contract"
+    spec = R.ROLLUPS[name]
+    logs = spark.read.parquet(f"{sf001}/chain_logs.parquet")
+    huge = F.transform("params", lambda p: p.withField("value_double", p["value_double"] * F.when(F.col("log_index") % 3 == 0, 2.0**170).otherwise(1.0)))
+    logs = logs.withColumn("params", huge).where("event = 'Transfer'").cache()
+
+    def rows(df):
+        return {tuple(r[k] for k in spec.key_names): tuple(r)[len(spec.key_names):] for r in df.collect()}
+
+    batch = rows(R.build_rollup(name, logs))
+    assert any(v[1] > 2.0**200 for v in batch.values())
+    assert rows(R.build_rollup(name, logs.repartition(13, "txn_hash"))) == batch
+    late = F.col("log_index") % 2 == 0
+    assert rows(R.merge_rollup(name, R.partial_rollup(name, logs.where(~late)), logs.where(late))) == batch
+    root = os.path.join(tempfile.mkdtemp(prefix="rollups-"), "out")
+    for n in range(4):
+        SR.apply_batch(logs.where(F.col("log_index") % 4 == n), n, [spec], root, compact_every=3)
+    assert rows(SR.read_rollup(spark, root, name)) == batch
