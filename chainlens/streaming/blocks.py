@@ -3,7 +3,7 @@
 The source is a Python streaming data source. Its offset is the highest block
 number already handed out; each trigger asks the transport for the chain head
 and hands out the numbers up to ``head - delay`` (the confirmation lag is the
-only watermark), split into partitions of ``batch`` numbers. Spark records the
+only watermark), split into partitions of at least ``batch`` numbers. Spark records the
 offsets in the query's checkpoint, so a restarted query resumes after the last
 completed batch without repeats or losses.
 
@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import sys
 
+import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -26,8 +28,11 @@ from chainlens.session import ship_package
 DEFAULT_DELAY = 12
 # Confirmed blocks a first run without a start block goes back.
 FIRST_RUN_BLOCKS = 200
-# Block numbers per partition of a micro-batch.
+# Least block numbers per partition of a micro-batch, and its most partitions: a long range gets larger ones.
 DEFAULT_BATCH = 40
+MOST_PARTITIONS = 64
+# Block numbers that a task hands over at once.
+ARROW_ROWS = 1 << 16
 
 
 class _ConfirmedReader(DataSourceStreamReader):
@@ -53,12 +58,14 @@ class _ConfirmedReader(DataSourceStreamReader):
 
     def partitions(self, start: dict, end: dict):
         lo, hi = start["block"] + 1, end["block"]
-        return [InputPartition((a, min(a + self.batch - 1, hi))) for a in range(lo, hi + 1, self.batch)]
+        size = max(self.batch, -(-(hi - lo + 1) // MOST_PARTITIONS))
+        return [InputPartition((a, min(a + size - 1, hi))) for a in range(lo, hi + 1, size)]
 
     def read(self, partition):
         lo, hi = partition.value
-        for n in range(lo, hi + 1):
-            yield (n,)
+        for a in range(lo, hi + 1, ARROW_ROWS):
+            numbers = pa.array(np.arange(a, min(a + ARROW_ROWS - 1, hi) + 1, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays([numbers], names=["number"])
 
     def commit(self, end: dict) -> None:
         pass

@@ -172,6 +172,14 @@ def test_confirmed_block_stream_resumes_without_repeats(spark):
     assert sorted(seen) == list(range(789, 1019))
 
 
+def test_a_long_range_of_block_numbers_comes_in_few_partitions():
+    reader = SB._ConfirmedReader(lambda: 5_000_011, 0, 12, 1, 40)
+    parts = reader.partitions(reader.initialOffset(), reader.latestOffset())
+    assert len(parts) <= SB.MOST_PARTITIONS
+    numbers = [n for p in parts for rows in reader.read(p) for n in (rows["number"][0].as_py(), rows["number"][-1].as_py(), rows.num_rows)]
+    assert (numbers[0], numbers[-2], sum(numbers[2::3])) == (1, 4_999_999, 4_999_999)
+
+
 def test_ingest_decodes_contracts_first_seen_in_the_batch(spark, sf001, odd):
     from chainlens.operators import contracts as C
     from chainlens.operators import ingest as I
