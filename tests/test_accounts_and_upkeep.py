@@ -97,6 +97,17 @@ def test_correct_rollups_and_second_run(spark, folder):
     assert PU.correct_stored_rollups(spark, path, t.tx_rejections) == []
 
 
+def test_live_transactions_are_found_once_for_all_rollups(spark, folder, tmp_path):
+    txs, read = Tables(spark, folder).chain_txs, spark.sparkContext.accumulator(0)
+
+    def seen(h: str) -> str:
+        read.add(1)
+        return h
+
+    PU.store_live_rollups(txs.withColumn("hash", F.udf(seen)("hash")), str(tmp_path))
+    assert len(PU.TRANSACTION_ROLLUPS) == 4 and read.value == txs.count()
+
+
 def faults(blocks, receipts, logs, numbers):
     """Why each number must be fetched again, from collected raw rows."""
     have, heard = {digits(r["transaction_hash"]) for r in receipts}, defaultdict(set)
