@@ -19,7 +19,7 @@ PIECE_BYTES = 64 << 20
 BLOCK_ROWS = 4096
 
 
-def least_transfers(sizes: Sequence[float], capacities: Sequence[float]) -> list[tuple[int, int, float]]:
+def least_transfers(sizes: Sequence[float], capacities: Sequence[float], in_order: bool = False) -> list[tuple[int, int, float]]:
     """Transfers ``(old shard, new shard, bytes)`` of a flow of minimum cost.
 
     Bytes flow from old shards, which hold ``sizes``, to new ones, which take exactly
@@ -30,9 +30,12 @@ def least_transfers(sizes: Sequence[float], capacities: Sequence[float]) -> list
     remains after the first step and none has to be undone in the second, as each of
     its paths costs the least that a moved byte can. At most one transfer for each old
     and each new shard comes out, besides the free ones.
+
+    With ``in_order`` the shards lie on a line and a byte costs more the further it moves along it.
+    Then the cheapest flow is the one whose transfers never cross, so the bytes keep their order.
     """
     left, room, flow = list(sizes), list(capacities), []
-    for i in range(min(len(left), len(room))):
+    for i in range(0 if in_order else min(len(left), len(room))):
         if (kept := min(left[i], room[i])) > 0:
             flow.append((i, i, kept))
             left[i] -= kept
@@ -61,6 +64,17 @@ def settle(sizes: Sequence[float], shards: int, tolerance: float) -> list[float]
     return [float(sizes[i]) if i in near else rest / others for i in range(shards)]
 
 
+def transfer_ranges(sizes: Sequence[float], capacities: Sequence[float], in_order: bool = False) -> list[list]:
+    """The transfers of ``least_transfers`` as ranges ``[old shard, start, stop, new shard]`` of the bytes of each old shard."""
+    cuts, start = [], dict.fromkeys(range(len(sizes)), 0.0)
+    for i, j, moved in least_transfers(sizes, capacities, in_order):
+        cuts.append([i, start[i], start[i] + moved, j])
+        start[i] += moved
+    for cut in {c[0]: c for c in cuts}.values():  # the last range of a shard takes what rounding leaves
+        cut[2] = float("inf")
+    return cuts
+
+
 def reshard(docs: DataFrame, held: Column, shards: int, doc_id: str = "doc_id", text: str = "text", tolerance: float = 0.0) -> DataFrame:
     """Add ``shard``, 0 to ``shards`` - 1 of near equal bytes, and ``slot``, gapless from 0 in each.
 
@@ -76,12 +90,7 @@ def reshard(docs: DataFrame, held: Column, shards: int, doc_id: str = "doc_id",
     placed, totals = with_place(docs, F.col("_held"), size, F.xxhash64(doc_id, text))
     found = {r["group"]: r["total"] for r in totals.collect()}
     sizes = [float(found.get(i, 0)) for i in range(max(found, default=0) + 1)]
-    cuts, start = [], dict.fromkeys(range(len(sizes)), 0.0)
-    for i, j, moved in least_transfers(sizes, settle(sizes, shards, tolerance)):
-        cuts.append([i, start[i], start[i] + moved, j])
-        start[i] += moved
-    for cut in {c[0]: c for c in cuts}.values():  # the last range of a shard takes what rounding leaves
-        cut[2] = float("inf")
+    cuts = transfer_ranges(sizes, settle(sizes, shards, tolerance))
     session = docs.sparkSession
     ranges = session.createDataFrame([tuple(c) for c in cuts], "source int, start double, stop double, shard int")
     within = (placed["group"] == ranges["source"]) & (placed["place"] >= ranges["start"]) & (placed["place"] < ranges["stop"])
@@ -107,7 +116,8 @@ def shard_in_order(docs: DataFrame, shards: int, text: str = "text") -> DataFram
     """Add ``shard`` and ``slot`` so that shard after shard, slot by slot, gives the order in which a table is stored.
 
     ``docs`` is a table of Parquet files as read, all rows included; its order is that of the
-    file names, shorter ones first, and of the rows in each file. Every shard is one range of that
+    file names, shorter ones first, and of the rows in each file. The files are the old shards, and
+    bytes flow from them to the new ones by the cheapest transfers that keep the order. So every shard is one range of that
     order, of near equal bytes, each end exact up to one row; slots are gapless from 0. Only
     narrow rows are shuffled, and one row for each file and shard reaches the driver.
     An empty table gives an empty one.
@@ -118,19 +128,21 @@ def shard_in_order(docs: DataFrame, shards: int, text: str = "text") -> DataFram
     sizes = docs.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"), size.alias("size")).withColumn("block", F.expr(f"at div {BLOCK_ROWS}"))
     blocks = sizes.groupBy("file", "block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).checkpoint()
     totals = {r["file"]: r for r in blocks.groupBy("file").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")).collect()}
-    files, first_byte, first_row, byte, row = sorted(totals, key=lambda name: (len(name), name)), [], [], 0, 0
+    files, first_row, row = sorted(totals, key=lambda name: (len(name), name)), [], 0
     for name in files:
-        first_byte.append(byte)
         first_row.append(row)
-        byte, row = byte + totals[name]["bytes"], row + totals[name]["rows"]
+        row += totals[name]["rows"]
+    held_bytes = [float(totals[name]["bytes"]) for name in files]
+    flow = [(files[i], first_row[i], start, stop, shard) for i, start, stop, shard in transfer_ranges(held_bytes, settle(held_bytes, shards, 0.0), in_order=True)]
     session = docs.sparkSession
-    starts = session.createDataFrame(list(zip(files, first_byte, first_row)), "file string, first_byte long, first_row long")
+    transfers = session.createDataFrame(flow, "source string, first_row long, first_byte double, end_byte double, shard int")
     before = F.coalesce(F.sum("bytes").over(W.partitionBy("file").orderBy("block").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    begun = blocks.select("file", "block", before.alias("before")).join(sized_broadcast(starts, len(files)), "file")
+    begun = blocks.select("file", "block", before.alias("before"))
     until = F.sum("size").over(W.partitionBy("file", "block").orderBy("at").rowsBetween(W.unboundedPreceding, 0))
     placed = sizes.withColumn("until", until).join(begun, ["file", "block"])
-    middle = F.col("first_byte") + F.col("before") + F.col("until") - F.col("size") / 2
-    cuts = placed.groupBy(F.floor(middle * shards / max(byte, 1)).cast("int").alias("shard")).agg(F.min(F.col("first_row") + F.col("at")).alias("first")).orderBy("first").collect()
+    middle = F.col("before") + F.col("until") - F.col("size") / 2
+    taken = (F.col("file") == F.col("source")) & (middle >= F.col("first_byte")) & (middle < F.col("end_byte"))
+    cuts = placed.join(sized_broadcast(transfers, len(flow)), taken).groupBy("shard").agg(F.min(F.col("first_row") + F.col("at")).alias("first")).orderBy("first").collect()
     ranges, k = [], 0
     for name, start in zip(files, first_row):
         stop = start + totals[name]["rows"]

@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All rows with ``shard`` and ``slot``, which keep the order of training."""
+    """All rows moved from their files to shards by the cheapest flow of bytes that keeps the order of training, with ``shard`` and ``slot``."""
     return resharding.shard_in_order(docs, SHARDS)
 
 

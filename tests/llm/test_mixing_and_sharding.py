@@ -75,6 +75,21 @@ def test_transfers_move_the_fewest_bytes():
                 assert [sum(b for _, j, b in flow if j == k) for k in range(3)] == list(new)
 
 
+def test_transfers_in_order_never_cross_and_move_bytes_least_far(spark, tmp_path, monkeypatch):
+    for old in product(range(4), repeat=3):
+        for new in product(range(4), repeat=3):
+            if sum(old) == sum(new):
+                flow = resharding.least_transfers(old, new, in_order=True)
+                ahead = [abs(sum(old[:k]) - sum(new[:k])) for k in (1, 2)]  # what must pass from one shard to the next
+                assert sum(b * abs(i - j) for i, j, b in flow) == sum(ahead)
+                assert all(a[0] <= b[0] and a[1] <= b[1] for a, b in zip(flow, flow[1:]))
+    asked, solve = [], resharding.least_transfers
+    monkeypatch.setattr(resharding, "least_transfers", lambda *a: asked.append(solve(*a)) or solve(*a))
+    spark.range(100).select(F.col("id").alias("doc_id"), F.lit("x").alias("text")).repartition(3).write.parquet(str(tmp_path / "docs"))
+    dealt = corpus_pipeline.deal_to_shards(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+    assert dealt.select("shard").distinct().count() == len({j for _, j, _ in asked[0]}) == 24
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, "é" * (i % 50), i % 4) for i in range(3000)] + [(None, None, None)] * 2 + [(1, "x", 0)] * 3
     df = spark.createDataFrame(rows, "doc_id long, text string, shard int").repartition(7)
