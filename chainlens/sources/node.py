@@ -98,6 +98,19 @@ class TableTransport:
     def head_function(self):
         return _fixed(self.bounds()[1] or 0)
 
+    def count(self, low: int, high: int) -> int:
+        """Delivered blocks in the closed range, which may lack most of its numbers."""
+        return self._numbers(low, high).count()
+
+    def split(self, low: int, high: int, parts: int) -> list[int]:
+        """Last numbers of about ``parts`` neighbouring ranges with nearly as many delivered blocks each; the last is ``high``."""
+        shares = [i / parts for i in range(1, parts)]
+        found = self._numbers(low, high).approxQuantile("n", shares, 0.1 / parts) if shares else []
+        return sorted({int(n) for n in found} - {high}) + [high]
+
+    def _numbers(self, low: int, high: int) -> DataFrame:
+        return self.raw_blocks.select(hex_to_long("number").alias("n")).where(F.col("n").between(low, high))
+
     def fetch(self, spark: SparkSession, low: int, high: int, batch: int = DEFAULT_BATCH) -> RawFetch:
         n = hex_to_long("number")
         blocks = self.raw_blocks.where((n >= F.lit(low)) & (n <= F.lit(high)))

@@ -340,6 +340,21 @@ def test_stream_ingest_commits_bounded_ranges_and_resumes(spark, sf001):
     assert assert_frames_same(SI.current_progress(spark, root, t.saved_progress), G.advance_progress(t.saved_progress, blocks)) > 0
 
 
+def test_commits_follow_delivered_blocks_not_numbers(spark):
+    from chainlens.sources.node import TableTransport
+    from chainlens.streaming import ingest as SI
+
+    blocks = spark.range(500).select(F.concat(F.lit("0x"), F.hex(F.col("id") * 100_000 + 7)).alias("number"))
+    high = 499 * 100_000 + 7
+    assert SI.commit_ranges(TableTransport(blocks, None, None), 7, high, 500) == [(7, high)]
+    for per_commit, most in ((200, 3), (10, SI.COMMITS_PER_BATCH)):
+        ranges = SI.commit_ranges(TableTransport(blocks, None, None), 7, high, per_commit)
+        assert 1 < len(ranges) <= most
+        assert ranges[0][0] == 7 and ranges[-1][1] == high and all(a[1] + 1 == b[0] for a, b in zip(ranges, ranges[1:]))
+    done = {f"blocks-{a}-{b}" for a, b in ranges[:2]} | {SI.STORED}
+    assert SI.next_block(done, 7) == ranges[2][0] and SI.next_block(done, 8) == 8
+
+
 def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
     from chainlens.streaming import ingest as SI
 
