@@ -139,13 +139,8 @@ def signature_catalog(contracts: DataFrame, latest: bool = True, standard: bool
     return catalog.select(*CATALOG_COLUMNS)
 
 
-def touched_catalog(contracts: DataFrame, txs: DataFrame | None = None, logs: DataFrame | None = None) -> DataFrame:
-    """The signature catalog of only those contracts the calls or logs reach.
-
-    ``contracts`` holds current rows (one per address). Narrowing them to the
-    recipients and emitters first means only the ABIs in use are exploded and
-    hashed, however large the contract dimension grows.
-    """
+def touched_contracts(contracts: DataFrame, txs: DataFrame | None = None, logs: DataFrame | None = None) -> DataFrame:
+    """Only those contracts that the calls or logs reach."""
     parts = []
     if txs is not None:
         parts.append(txs.select(F.col("to_address").alias("address")))
@@ -154,7 +149,17 @@ def touched_catalog(contracts: DataFrame, txs: DataFrame | None = None, logs: Da
     touched = parts[0]
     for p in parts[1:]:
         touched = touched.unionByName(p)
-    return signature_catalog(contracts.join(touched.distinct(), "address", "left_semi"), latest=False)
+    return contracts.join(touched.distinct(), "address", "left_semi")
+
+
+def touched_catalog(contracts: DataFrame, txs: DataFrame | None = None, logs: DataFrame | None = None) -> DataFrame:
+    """The signature catalog of only those contracts the calls or logs reach.
+
+    ``contracts`` holds current rows (one per address). Narrowing them to the
+    recipients and emitters first means only the ABIs in use are exploded and
+    hashed, however large the contract dimension grows.
+    """
+    return signature_catalog(touched_contracts(contracts, txs, logs), latest=False)
 
 
 def _split(catalog: DataFrame, kind: str):

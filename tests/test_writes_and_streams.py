@@ -355,6 +355,20 @@ def test_commits_follow_delivered_blocks_not_numbers(spark):
     assert SI.next_block(done, 7) == ranges[2][0] and SI.next_block(done, 8) == 8
 
 
+def test_ingest_reads_the_batch_once_for_its_signatures(spark, sf001):
+    from chainlens.operators import ingest as I
+
+    raw, read = PD.raw_batch(Tables(spark, sf001)), spark.sparkContext.accumulator(0)
+
+    def seen(h: str) -> str:
+        read.add(1)
+        return h
+
+    raw.logs = raw.logs.withColumn("address", F.udf(seen)("address"))
+    I.ingest_block_range(raw, Tables(spark, sf001).contract_versions)
+    assert read.value <= 3 * raw.logs.count()  # for the signatures twice, as addresses are first tested for null, and once to decode
+
+
 def test_stream_ingest_starts_progress_where_none_is_saved(spark, sf001):
     from chainlens.streaming import ingest as SI
 
