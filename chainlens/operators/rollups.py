correct_rollups: shuffle and keep only the values that rollups read

Symptom: Finding the live transactions for four rollups shuffled and cached every column, and long argument lists that no rollup looks at. It happens when rollups are stored and again when months are corrected.
Evidence: On 511,302 transactions the two shuffles took 114 MB each and the cached rows 147 MB; only transfers have arguments and senders that a rollup reads.
Fix: A new helper, rollup_facts, cuts fact rows down to the values their rollups read before live transactions are found.
Effect: at 1 GB of input CPU 906 -> 773 s, shuffle 5.11 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 16.32 -> 8.27 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 176 -> 143 MB; at 6 GB of input CPU 2521 -> 1992 s, shuffle 29.78 -> 24.09 GB, spill 0.00 -> 0.00 GB, read 99.76 -> 49.66 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 352 -> 252 MB; with hot keys, at 1 GB of input CPU 826 -> 668 s, shuffle 4.98 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 15.91 -> 8.01 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 151 MB.

@@ -193,6 +193,28 @@ def spec_of(name: str | RollupSpec) -> RollupSpec:
     return name if isinstance(name, RollupSpec) else ROLLUPS[name]
 
 
+#: What the rollups of each fact table read: columns of every row, and columns of only those rows that meet the condition.
+_READ: dict[str, tuple[list[str], list[str], Callable[[], Column]]] = {
+    "blocks": (["block_time", "miner", "difficulty", "gas_used"], [], lambda: F.lit(True)),
+    "transactions": (
+        ["block_time", "to_address", "method", "status", "block_number", "gas_price", "gas"],
+        ["from_address", "params"],
+        _transfer_calls,
+    ),
+    "logs": (["block_time", "address", "event", "removed"], ["params"], _transfer_logs),
+}
+
+
+def rollup_facts(source: str, facts: DataFrame, *keep: str) -> DataFrame:
+    """Rows of a fact table with only the values that its rollups read, and the columns ``keep``.
+
+    For callers that shuffle or store the rows before they build several rollups of them:
+    senders and arguments, the widest values, are null except in transfers.
+    """
+    always, sometimes, when = _READ[source]
+    return facts.select(*keep, *always, *[F.when(when(), F.col(c)).alias(c) for c in sometimes])
+
+
 def _agg_exprs(spec: RollupSpec, from_rows: bool) -> list[Column]:
     out = []
     for m in spec.measures:

@@ -57,7 +57,8 @@ def correct_stored_rollups(spark: SparkSession, path: str, rejected: DataFrame)
 
 def store_live_rollups(txs: DataFrame, path: str, months: list | None = None) -> None:
     """Write the transaction rollups of live transactions, replacing the months that ``txs`` or ``months`` have."""
-    live = collapse_transactions(txs).where("status > 0").persist()  # shuffled once for all rollups
+    facts = R.rollup_facts("transactions", txs, "hash")
+    live = collapse_transactions(facts).where("status > 0").drop("hash").persist()  # shuffled once for all rollups
     for name in TRANSACTION_ROLLUPS:
         sinks.write_rollup_months(R.build_rollup(name, live), f"{path}/{name}", R.rollup_month(name), replace=True, months=months)
     live.unpersist()

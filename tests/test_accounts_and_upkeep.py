@@ -9,12 +9,14 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from chainlens.operators import rollups as R
 from chainlens.plans import accounts as PA
 from chainlens.plans import upkeep as PU
 from chainlens.plans._common import Tables
 from chainlens.sources import commits, sinks
 from chainlens.sources.complete import IncompleteBlocks, fetch_complete
 from chainlens.sources.node import RawFetch
+from oracle import assert_frames_same
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -108,6 +110,29 @@ def test_live_transactions_are_found_once_for_all_rollups(spark, folder, tmp_pat
     assert len(PU.TRANSACTION_ROLLUPS) == 4 and read.value == txs.count()
 
 
+def with_gaps(facts):
+    """Every stored row, and once more with about a seventh of the values of each column missing."""
+    gaps = {c: F.when(F.pmod(F.xxhash64("block_time", F.monotonically_increasing_id(), F.lit(c)), F.lit(7)) > 0, F.col(c)) for c in facts.columns}
+    return facts.unionByName(facts.withColumns(gaps)).localCheckpoint()
+
+
+def test_rollups_need_nothing_but_the_values_kept_for_them(spark, folder):
+    t = Tables(spark, folder)
+    facts = {"blocks": with_gaps(t.chain_blocks), "transactions": with_gaps(t.chain_txs), "logs": with_gaps(t.chain_logs)}
+    for name, spec in R.ROLLUPS.items():
+        kept = R.rollup_facts(spec.source, facts[spec.source])
+        assert assert_frames_same(R.build_rollup(name, kept), R.build_rollup(name, facts[spec.source])) > 0
+
+
+def test_live_transactions_are_shuffled_without_values_that_no_rollup_reads(spark, folder, tmp_path, monkeypatch):
+    seen, build = [], R.build_rollup
+    monkeypatch.setattr(R, "build_rollup", lambda name, live: seen.append((live.columns, live.where("method != 'transfer' and params is not null").count())) or build(name, live))
+    PU.store_live_rollups(Tables(spark, folder).chain_txs, str(tmp_path))
+    assert len(seen) == 4
+    for columns, idle_arguments in seen:
+        assert not {"hash", "value", "nonce", "txn_index"} & set(columns) and idle_arguments == 0
+
+
 def faults(blocks, receipts, logs, numbers):
     """Why each number must be fetched again, from collected raw rows."""
     have, heard = {digits(r["transaction_hash"]) for r in receipts}, defaultdict(set)
