stream_rollups: keep only the values that rollups read of a batch

Symptom: Each batch of facts was decoded and cached with every column, though its rollups read about half of them.
Evidence: On 928,205 fact rows the cached batches took 286 MB, mostly arguments of calls and logs that are no transfers.
Fix: A batch is cut down to the values its rollups read before it is cached.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 294 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 5.59 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1191 -> 939 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 75.01 -> 33.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 361 -> 293 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 5.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -88,9 +88,11 @@ def compact_rollup(spark: SparkSession, root: str, name: str, through: int) -> N
 def apply_batch(
     batch: DataFrame, batch_id: int, specs: list[R.RollupSpec], root: str, compact_every: int = 50
 ) -> None:
-    """Aggregate one micro-batch into each rollup as the delta of ``batch_id``."""
+    """Aggregate one micro-batch of a fact table into each of its rollups as the delta of ``batch_id``."""
+    if not specs:
+        return
     spark = batch.sparkSession
-    rows = batch.persist()
+    rows = R.rollup_facts(specs[0].source, batch).persist()
     try:
         for spec in specs:
             delta = R.build_rollup(spec, rows)

@@ -93,6 +93,14 @@ def test_rollup_stream_before_its_first_rows(spark, tmp_path, sf001):
     assert SR.read_rollup(spark, root, specs[0].name).count() == R.build_rollup(specs[0], blocks).count()
 
 
+def test_streamed_batches_are_kept_without_values_that_no_rollup_reads(spark, tmp_path, sf001, monkeypatch):
+    txs = spark.read.parquet(os.path.join(sf001, "chain_txs.parquet"))
+    seen, build = [], R.build_rollup
+    monkeypatch.setattr(R, "build_rollup", lambda spec, rows: seen.append(rows.columns) or build(spec, rows))
+    SR.apply_batch(txs, 0, SR.rollups_of("transactions"), str(tmp_path))
+    assert len(seen) == 4 and not any({"hash", "value", "nonce", "txn_index"} & set(columns) for columns in seen)
+
+
 def test_rejecting_twice_cancels_once(spark, tmp_path, sf001):
     path = str(tmp_path / "txs")
     txs = spark.read.parquet(os.path.join(sf001, "chain_txs.parquet"))
