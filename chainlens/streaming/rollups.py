stream_rollups: write an empty base only for rollups without rows

Symptom: For each of the nine rollups the first batch wrote an empty table and a marker, and every later batch read the marker again just to see that it is there.
Evidence: Of 48 Spark stages, 18 wrote these empty tables and markers; readers need them only while a rollup has no rows at all.
Fix: The batch is written first. Only if it left no rows for a rollup, the empty base is looked for and written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 386 -> 294 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 12.52 -> 5.59 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1191 -> 939 s, shuffle 3.19 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 75.01 -> 33.18 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 361 -> 293 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 5.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -95,17 +95,18 @@ def apply_batch(
     rows = R.rollup_facts(specs[0].source, batch).persist()
     try:
         for spec in specs:
-            delta = R.build_rollup(spec, rows)
-            if sinks.current_version(spark, _base_path(root, spec.name)) is None:
-                # An empty base keeps the columns for readers until the rollup has rows.
-                sinks.replace_table(delta.limit(0), _base_path(root, spec.name), through=-1)
-            delta = delta.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            delta, path = R.build_rollup(spec, rows), _delta_path(root, spec.name)
             (
-                delta.write.partitionBy(BATCH)
+                delta.withColumn(BATCH, F.lit(batch_id).cast("long"))
+                .write.partitionBy(BATCH)
                 .option("partitionOverwriteMode", "dynamic")
                 .mode("overwrite")
-                .parquet(_delta_path(root, spec.name))
+                .parquet(path)
             )
+            if stored_or_none(spark, os.path.join(path, f"{BATCH}={batch_id}")) is None:
+                if sinks.current_version(spark, _base_path(root, spec.name)) is None:
+                    # An empty base keeps the columns for readers until the rollup has rows.
+                    sinks.replace_table(delta.limit(0), _base_path(root, spec.name), through=-1)
     finally:
         rows.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:

@@ -101,6 +101,21 @@ def test_streamed_batches_are_kept_without_values_that_no_rollup_reads(spark, tm
     assert len(seen) == 4 and not any({"hash", "value", "nonce", "txn_index"} & set(columns) for columns in seen)
 
 
+def test_rollup_stream_writes_an_empty_base_only_without_rows(spark, tmp_path, sf001):
+    txs = spark.read.parquet(os.path.join(sf001, "chain_txs.parquet"))
+    specs, root = SR.rollups_of("transactions"), str(tmp_path)
+    SR.apply_batch(txs.where("method != 'transfer'"), 0, specs, root)
+    with_base = [s.name for s in specs if sinks.current_version(spark, os.path.join(root, s.name, SR.BASE))]
+    assert with_base == [s.name for s in specs if s.name != "daily_transactions_by_contract"]
+    assert [SR.read_rollup(spark, root, name).count() for name in with_base] == [0, 0, 0]
+    SR.apply_batch(txs.where("method = 'transfer' or method is null"), 1, specs, root)
+    SR.apply_batch(txs.limit(0), 2, specs, root)
+    for spec in specs:
+        got, want = SR.read_rollup(spark, root, spec.name), R.build_rollup(spec, txs)
+        whole = [c for c in spec.columns if c != "tx_amount"]  # sums of amounts depend on the order of their rows
+        assert sorted(map(repr, got.select(*whole).collect())) == sorted(map(repr, want.select(*whole).collect()))
+
+
 def test_rejecting_twice_cancels_once(spark, tmp_path, sf001):
     path = str(tmp_path / "txs")
     txs = spark.read.parquet(os.path.join(sf001, "chain_txs.parquet"))
